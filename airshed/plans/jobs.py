@@ -108,10 +108,11 @@ def ingest_landing(spark: SparkSession, tables: Tables, ws: Workspace) -> DataFr
 def refresh_cache(spark: SparkSession, tables: Tables, ws: Workspace) -> DataFrame:
     """Give active cities coordinates, upserting reply coordinates into a new cache version."""
     cache = spark.read.parquet(ws.cache)
+    refreshed_path = f"{ws.root}/coordinates_{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
+    geocoding.refresh_geocodes(tables.city_registry, cache, tables.geocode_replies).write.parquet(refreshed_path)
+    refreshed = spark.read.parquet(refreshed_path)
     updated = geocoding.refreshed_cache(tables.city_registry, cache, tables.geocode_replies)
-    version = f"{ws.cache}_v{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
-    updated.write.parquet(version)
-    refreshed = geocoding.refresh_geocodes(tables.city_registry, spark.read.parquet(version), tables.geocode_replies)
+    updated.write.parquet(f"{ws.cache}_v{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}")
     refreshed.filter(F.col("source") == "missing").write.mode("overwrite").parquet(f"{ws.quarantine}/no_coordinates")
     return refreshed
 
