@@ -1,8 +1,13 @@
-"""Reading pollution and geocoding documents kept as JSON text."""
+"""Reading pollution and geocoding documents kept as JSON text.
+
+Documents are the bulk of the data, so each is parsed once: the parse is
+added as its own column in one projection and read from there, which keeps
+Spark from evaluating the parse again inside conditional branches.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed import schemas
@@ -10,6 +15,8 @@ from airshed import schemas
 # A decimal number written as text: optional sign, digits with an optional
 # fraction, and an optional exponent.
 _NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
+_COUNT_SCHEMA = "struct<list: array<struct<dt: string>>, _corrupt: string>"
 
 
 def numeric_leaf(text: Column) -> Column:
@@ -18,34 +25,40 @@ def numeric_leaf(text: Column) -> Column:
 
 
 def is_valid_json(doc: Column) -> Column:
-    """True when the text parses as a JSON document."""
-    return F.get_json_object(doc, "$").isNotNull()
+    """True when the text parses as a JSON document.
+
+    Objects are recognised by listing their top-level keys, which tokenises
+    the document without copying it; only other documents pay for a full parse.
+    """
+    return F.json_object_keys(doc).isNotNull() | F.get_json_object(doc, "$").isNotNull()
 
 
-def parse_payload(doc: Column) -> Column:
-    """Parse a pollution response into ``struct<valid, list>``.
+def with_payload(df: DataFrame, doc: str = "payload_json", name: str = "_p") -> DataFrame:
+    """Add ``name``: the parsed response as ``struct<valid, list>``.
 
     The list is parsed in one pass with a typed schema. A document the typed
     parse refuses (a list element that is not an object, for instance) is
-    parsed again element by element, so one odd element does not hide the rest.
-    Only those rare documents pay for the second pass.
+    parsed again element by element, so one odd element does not hide the
+    rest; only those rare documents pay for the second pass.
     """
-    typed = F.from_json(doc, schemas.PAYLOAD, {"columnNameOfCorruptRecord": "_corrupt"})
-    clean = typed["_corrupt"].isNull()
-    valid = clean | is_valid_json(doc)
+    typed = df.withColumn("_typed", F.from_json(F.col(doc), schemas.PAYLOAD, _CORRUPT))
+    clean = F.col("_typed._corrupt").isNull()
+    valid = clean | is_valid_json(F.col(doc))
     per_element = F.transform(
-        F.from_json(doc, schemas.PAYLOAD_LIST_AS_TEXT)["list"],
+        F.from_json(F.col(doc), schemas.PAYLOAD_LIST_AS_TEXT)["list"],
         lambda e: F.from_json(e, schemas.PAYLOAD_ITEM),
     )
-    items = F.when(clean, typed["list"]).when(valid, per_element)
-    return F.struct(valid.alias("valid"), items.alias("list"))
+    items = F.when(clean, F.col("_typed.list")).when(valid, per_element)
+    return typed.withColumn(name, F.struct(valid.alias("valid"), items.alias("list"))).drop("_typed")
 
 
-def record_count(doc: Column) -> Column:
-    """Elements of the top-level ``list``: 0 when absent, null or empty; null for invalid JSON."""
-    parsed = F.from_json(doc, schemas.PAYLOAD_LIST_AS_TEXT, {"columnNameOfCorruptRecord": "_corrupt"})
-    n = F.coalesce(F.size(parsed["list"]), F.json_array_length(F.get_json_object(doc, "$.list")), F.lit(0))
-    return F.when(is_valid_json(doc), n.cast("int"))
+def with_record_count(df: DataFrame, doc: str = "payload_json", name: str = "record_count") -> DataFrame:
+    """Add ``name``: elements of the top-level ``list``; 0 when absent, null or empty; null for invalid JSON."""
+    counted = df.withColumn("_counted", F.from_json(F.col(doc), _COUNT_SCHEMA, _CORRUPT))
+    fallback = F.coalesce(F.json_array_length(F.get_json_object(F.col(doc), "$.list")), F.lit(0))
+    n = (F.when(F.col("_counted._corrupt").isNull(), F.coalesce(F.size("_counted.list"), F.lit(0)))
+         .when(is_valid_json(F.col(doc)), fallback))
+    return counted.withColumn(name, n.cast("int")).drop("_counted")
 
 
 def first_candidate(body: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.keys import geo_id, round_coord
-from airshed.functions.payload import is_valid_json, record_count
+from airshed.functions.payload import is_valid_json, with_record_count
 from airshed.functions.timeutil import epoch_seconds
 from airshed.operators.common import first_by
 
@@ -47,11 +47,11 @@ def stored_responses(landed: DataFrame, registry: DataFrame, winners: DataFrame
               .dropDuplicates(["envelope_id"]))
     names = registry.select("city_id", "city", "country_code")
     lat6, lon6 = round_coord("lat"), round_coord("lon")
-    return picked.join(names, "city_id").select(
+    return with_record_count(picked.join(names, "city_id")).select(
         F.col("envelope_id").alias("raw_response_id"), "pipeline_run_id", "city_id",
         geo_id("city", "country_code", lat6, lon6).alias("geo_id"),
         lat6.alias("lat"), lon6.alias("lon"), "request_url", "request_start_utc", "request_end_utc",
-        "status_code", record_count(F.col("payload_json")).alias("record_count"), "payload_json", "fetched_at",
+        "status_code", "record_count", "payload_json", "fetched_at",
     )
 
 
@@ -83,8 +83,8 @@ def location_keys(landed: DataFrame, registry: DataFrame) -> DataFrame:
 
 def envelope_record_counts(landed: DataFrame) -> DataFrame:
     """Readings per distinct envelope before any deduplication."""
-    return (landed.select("envelope_id", "payload_json").dropDuplicates(["envelope_id"])
-            .select("envelope_id", record_count(F.col("payload_json")).alias("record_count")))
+    envelopes = landed.select("envelope_id", "payload_json").dropDuplicates(["envelope_id"])
+    return with_record_count(envelopes).select("envelope_id", "record_count")
 
 
 def request_epochs(landed: DataFrame) -> DataFrame:

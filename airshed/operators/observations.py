@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.payload import numeric_leaf, parse_payload
+from airshed.functions.payload import numeric_leaf, with_payload
 from airshed.functions.scoring import aqi_category, risk_score, stored_decimal
 from airshed.operators.common import first_by, last_by, require_columns
 from airshed.schemas import COORD, GOLD_BATCH, GOLD_CONFORMED, MEASURES, REQUIRED_GOLD_COLUMNS, STORED_MEASURE
@@ -27,7 +27,7 @@ ROLLING_ROWS = 24
 
 def _items(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per list element with its 0-based position and parsed leaves."""
-    parsed = records.select(*keep, parse_payload(F.col("payload_json")).alias("_p"))
+    parsed = with_payload(records.select(*keep, "payload_json")).select(*keep, "_p")
     return parsed.select(*keep, "_p.valid", F.posexplode("_p.list").alias("pos", "_item"))
 
 
@@ -58,7 +58,7 @@ def payload_quarantine(landed: DataFrame) -> DataFrame:
     document whose ``dt`` is absent, null or not numeric give one row each.
     """
     envelopes = landed.select("envelope_id", "payload_json").dropDuplicates(["envelope_id"])
-    parsed = envelopes.select("envelope_id", parse_payload(F.col("payload_json")).alias("_p"))
+    parsed = with_payload(envelopes).select("envelope_id", "_p")
     invalid = parsed.filter(~F.col("_p.valid")).select(
         "envelope_id", F.lit(None).cast("int").alias("pos"), F.lit("invalid_json").alias("reason"))
     items = parsed.filter(F.col("_p.valid")).select(

@@ -281,7 +281,7 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     runs = _runs(t)
     ws = jobs.Workspace(fresh_folder(spark, "refresh"))
     jobs.seed_workspace(spark, t, ws)
-    batches = observations.build_gold(_records(t), runs, exact_mean=True)
+    batches = _write_read(spark, observations.build_gold(_records(t), runs, exact_mean=True), "batches")
     as_of = runs.agg(F.max("started_at")).first()[0]
     table = refresh_gold_table(spark, ws.gold, batches, runs, F.lit(as_of))
     return table.select(*GOLD_CONFORMED)

@@ -9,9 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed import schemas
 
 
+# Tables whose rows carry heavy per-row work (JSON documents).
+SPREAD = {"landed_responses"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer partitions than there are cores.
+
+    A large input already splits into many partitions and is returned as it
+    is; a small file with a single row group would otherwise be parsed by one
+    task. Column pruning and filters still reach the scan below the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table of ``folder`` (``{folder}/{name}.parquet``) under its declared schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = spark.read.schema(schemas.TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in SPREAD else df
 
 
 @dataclass(frozen=True)
