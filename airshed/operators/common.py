@@ -71,3 +71,25 @@ def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     winner = F.min_by(F.struct(*[F.col(c) for c in columns]), F.struct(*order_cols)).alias("_w")
     return df.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in columns])
+
+
+def with_new_ids(df: DataFrame, key: Sequence[str], top: DataFrame, name: str) -> DataFrame:
+    """Give every row a new id above ``top._top`` (a one-row frame), unique and deterministic.
+
+    Rows are hashed on ``key`` (unique per row) into as many buckets as there
+    are shuffle partitions, numbered by key inside each bucket, and shifted by
+    the counts of the buckets before. Unlike a range partitioning this needs
+    no sampling pass over the input; the offsets table has one row per bucket.
+    """
+    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = (df.withColumn("_b", F.pmod(F.xxhash64(*key), F.lit(buckets)))
+                .withColumn("_local", F.row_number().over(Window.partitionBy("_b").orderBy(*key))))
+    counts = numbered.groupBy("_b").agg(F.max("_local").alias("_n"))
+    offsets = counts.select(
+        "_b",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+    )
+    return (numbered.join(F.broadcast(offsets), "_b").crossJoin(F.broadcast(top))
+            .withColumn(name, (F.col("_top") + F.col("_offset") + F.col("_local")).cast("long"))
+            .drop("_b", "_local", "_offset", "_top"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.scoring import aqi_category, risk_score, stored_decimal
 from airshed.functions.timeutil import utc_date
-from airshed.operators.common import global_positions, last_by
+from airshed.operators.common import last_by, with_new_ids
 from airshed.operators.observations import (
     conform_gold, dedupe_observations, mean_as_stored, rolling_pm25_sums,
 )
@@ -46,7 +46,7 @@ def merge_rows(old: DataFrame, batch: DataFrame, as_of: Column, top: DataFrame)
     """Full outer merge on (geo_id, ts): batch columns win, nulls included; other keys stay.
 
     Existing keys keep ``gold_id`` and ``created_at``; new keys get the next free
-    ids in key order and ``created_at = as_of``. Touched rows get ``updated_at = as_of``.
+    ids and ``created_at = as_of``. Touched rows get ``updated_at = as_of``.
     ``top`` is a one-row frame holding the largest ``gold_id`` in use (``_top``).
     """
     present = [c for c in VALUE_COLUMNS if c in batch.columns]
@@ -65,9 +65,7 @@ def merge_rows(old: DataFrame, batch: DataFrame, as_of: Column, top: DataFrame)
         F.coalesce(F.col("o.created_at"), as_of).alias("created_at"),
         F.when(hit, as_of).otherwise(F.col("o.updated_at")).alias("updated_at"),
     )
-    fresh = global_positions(merged.filter(F.col("gold_id").isNull()), [F.col("geo_id").asc(), F.col("ts").asc()],
-                             "_seq")
-    fresh = fresh.crossJoin(top).withColumn("gold_id", (F.col("_top") + F.col("_seq")).cast("long"))
+    fresh = with_new_ids(merged.filter(F.col("gold_id").isNull()).drop("gold_id"), KEY, top, "gold_id")
     kept = merged.filter(F.col("gold_id").isNotNull())
     return kept.select(*STORED_ORDER).unionByName(fresh.select(*STORED_ORDER))
 
@@ -150,9 +148,7 @@ def rebuild_rolling_history(gold: DataFrame, records: DataFrame, as_of: Column)
         as_of.alias("updated_at"),
     )
     top = max_gold_id(gold)
-    fresh = global_positions(scored.filter(F.col("gold_id").isNull()), [F.col("geo_id").asc(), F.col("ts").asc()],
-                             "_seq")
-    fresh = fresh.crossJoin(top).withColumn("gold_id", (F.col("_top") + F.col("_seq")).cast("long"))
+    fresh = with_new_ids(scored.filter(F.col("gold_id").isNull()).drop("gold_id"), KEY, top, "gold_id")
     kept = scored.filter(F.col("gold_id").isNotNull())
     return kept.select(*STORED_ORDER).unionByName(fresh.select(*STORED_ORDER))
 

@@ -36,19 +36,26 @@ def _dt_seconds(item: Column) -> Column:
     return numeric_leaf(item["dt"]).try_cast("long")
 
 
-def flatten_observations(records: DataFrame) -> DataFrame:
-    """One row per reading of every record: time, AQI and the eight concentrations.
-
-    Elements without a usable ``dt`` are left out (see :func:`payload_quarantine`).
-    """
+def flatten_tagged(records: DataFrame) -> DataFrame:
+    """Every list element of every record with its readings and ``reason``: null, or ``missing_dt``."""
     items = _items(records, PARENT)
     dt = _dt_seconds(F.col("_item"))
     aqi = numeric_leaf(F.col("_item.main.aqi")).try_cast("int")
     measures = [numeric_leaf(F.col(f"_item.components.{m}")).alias(m) for m in MEASURES]
-    return (items.withColumn("_dt", dt).filter(F.col("_dt").isNotNull())
+    return (items.withColumn("_dt", dt)
             .select("raw_response_id", F.col("pos").cast("int").alias("pos"), "pipeline_run_id", "city_id",
                     "city", "country_code", "lat", "lon", "geo_id",
-                    F.timestamp_seconds("_dt").alias("ts"), aqi.alias("aqi"), *measures))
+                    F.timestamp_seconds("_dt").alias("ts"), aqi.alias("aqi"), *measures,
+                    F.when(F.col("_dt").isNull(), F.lit("missing_dt")).alias("reason")))
+
+
+def flatten_observations(records: DataFrame) -> DataFrame:
+    """One row per reading of every record: time, AQI and the eight concentrations.
+
+    Elements without a usable ``dt`` are left out (see :func:`flatten_tagged`
+    and :func:`payload_quarantine`).
+    """
+    return flatten_tagged(records).filter(F.col("reason").isNull()).drop("reason")
 
 
 def payload_quarantine(landed: DataFrame) -> DataFrame:

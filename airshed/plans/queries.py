@@ -198,13 +198,12 @@ def raw_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_observations(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per reading of every stored response; unusable elements are quarantined."""
+    """One row per reading of every stored response; elements without a usable time are written aside."""
     t = Tables(spark, folder)
-    stored = _stored(t)
-    observations.payload_quarantine(
-        stored.select(F.col("raw_response_id").alias("envelope_id"), "payload_json")
-    ).write.parquet(fresh_folder(spark, "flatten-quarantine"))
-    return observations.flatten_observations(ingest.raw_records(stored, t.city_registry))
+    path = fresh_folder(spark, "flattened")
+    tagged = observations.flatten_tagged(_records(t))
+    tagged.withColumn("kept", F.col("reason").isNull()).write.partitionBy("kept").parquet(path)
+    return spark.read.parquet(path).filter(F.col("kept").cast("string") == "true").select(*observations.FLAT)
 
 
 def quarantine_payloads(spark: SparkSession, folder: str) -> DataFrame:
