@@ -137,7 +137,7 @@ def rebuild_rolling_history(gold: DataFrame, records: DataFrame, as_of: Column)
     rows = joined.select(F.col("g.gold_id").alias("gold_id"), *KEY, *[pick(c) for c in taken],
                          F.col("g.created_at").alias("created_at"), hit.alias("_hit"),
                          F.col("g.updated_at").alias("_old_updated"))
-    rolled = rolling_pm25_sums(rows.repartition("geo_id"), ("geo_id",))
+    rolled = rolling_pm25_sums(rows, ("geo_id",))
     scored = rolled.select(
         "gold_id", *KEY, *taken[:-len(MEASURES)],
         *[stored_decimal(m).alias(m) for m in MEASURES],

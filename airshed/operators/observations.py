@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from airshed.functions.payload import numeric_leaf, with_payload
 from airshed.functions.scoring import aqi_category, risk_score, stored_decimal
 from airshed.operators.common import first_by, last_by, require_columns
+from airshed.operators.series import along_series
 from airshed.schemas import COORD, GOLD_BATCH, GOLD_CONFORMED, MEASURES, REQUIRED_GOLD_COLUMNS, STORED_MEASURE
 
 PARENT = ["raw_response_id", "pipeline_run_id", "city_id", "city", "country_code", "lat", "lon", "geo_id"]
@@ -83,14 +84,23 @@ def dedupe_observations(flat: DataFrame, keys: Sequence[str] = ("geo_id", "ts"))
 
 
 def rolling_pm25_sums(df: DataFrame, partition: Sequence[str] = ("geo_id",),
-                      rows: int = ROLLING_ROWS) -> DataFrame:
+                      rows: int = ROLLING_ROWS, split: bool = True) -> DataFrame:
     """Add ``_pm_sum`` (exact decimal) and ``_pm_n`` over each reading and the ``rows - 1`` before it.
 
     Each PM2.5 value enters at its stored 4 decimals, so the mean is exact and
     independent of summation order. Nulls take a slot but are not counted.
+    With ``split`` the series are cut into bounded chunks (see
+    :mod:`airshed.operators.series`), for whole histories where one location
+    can hold a large share of the rows; without it one window runs per
+    partition key, for series already bounded such as one run's batch.
     """
-    w = Window.partitionBy(*partition).orderBy("ts").rowsBetween(-(rows - 1), 0)
     pm = F.col("pm2_5").cast(STORED_MEASURE)
+    if split:
+        return along_series(df, partition, rows - 1, {
+            "_pm_sum": lambda w: F.sum(pm).over(w.rowsBetween(-(rows - 1), 0)),
+            "_pm_n": lambda w: F.count(pm).over(w.rowsBetween(-(rows - 1), 0)),
+        })
+    w = Window.partitionBy(*partition).orderBy("ts").rowsBetween(-(rows - 1), 0)
     return df.withColumn("_pm_sum", F.sum(pm).over(w)).withColumn("_pm_n", F.count(pm).over(w))
 
 
@@ -103,9 +113,10 @@ def mean_as_stored() -> Column:
     return F.when(F.col("_pm_n") > 0, (F.col("_pm_sum") / F.col("_pm_n")).cast(STORED_MEASURE))
 
 
-def rolling_pm25(df: DataFrame, partition: Sequence[str] = ("geo_id",), rows: int = ROLLING_ROWS) -> DataFrame:
+def rolling_pm25(df: DataFrame, partition: Sequence[str] = ("geo_id",), rows: int = ROLLING_ROWS,
+                 split: bool = True) -> DataFrame:
     """Add ``pm2_5_24h_avg``: the mean non-null PM2.5 of the last ``rows`` readings (rows, not hours)."""
-    return (rolling_pm25_sums(df, partition, rows)
+    return (rolling_pm25_sums(df, partition, rows, split)
             .withColumn("pm2_5_24h_avg", mean_as_double()).drop("_pm_sum", "_pm_n"))
 
 
@@ -163,7 +174,8 @@ def build_gold(records: DataFrame, runs: DataFrame, keep_fetched_run: bool = Fal
         flat = flat.join(fetched, ["raw_response_id", "pipeline_run_id"])
     clustered = flat.repartition("pipeline_run_id", "geo_id")
     deduped = dedupe_observations(clustered, ("pipeline_run_id", "geo_id", "ts"))
-    rolled = rolling_pm25_sums(deduped, ("pipeline_run_id", "geo_id")).withColumn("pm2_5_24h_avg", mean_as_double())
+    rolled = (rolling_pm25_sums(deduped, ("pipeline_run_id", "geo_id"), split=False)
+              .withColumn("pm2_5_24h_avg", mean_as_double()))
     cols = GOLD_BATCH + (["fetched_run_id"] if keep_fetched_run else [])
     if exact_mean:
         rolled = rolled.withColumn("pm2_5_24h_avg_exact", mean_as_stored())

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.functions.keys import geo_id, round_coord
@@ -12,6 +12,7 @@ from airshed.functions.timeutil import hours_between
 from airshed.operators.common import last_by
 from airshed.operators.observations import flatten_observations, mean_as_double, rolling_pm25_sums
 from airshed.operators.registry import active_cities
+from airshed.operators.series import along_series
 from airshed.schemas import MEASURES
 
 
@@ -22,8 +23,8 @@ def _hour() -> Column:
 
 def hourly_gaps(gold: DataFrame) -> DataFrame:
     """Runs of missing hours inside every location's series, one row per gap."""
-    w = Window.partitionBy("geo_id").orderBy("ts")
-    rows = gold.filter(F.col("ts").isNotNull()).select("geo_id", "ts", F.lag("ts").over(w).alias("prev"))
+    rows = along_series(gold.filter(F.col("ts").isNotNull()).select("geo_id", "ts"), ["geo_id"], 1,
+                        {"prev": lambda w: F.lag("ts").over(w)})
     gaps = rows.filter(F.col("prev").isNotNull() & (F.unix_micros("ts") - F.unix_micros("prev") > 3_600_000_000))
     start, end = F.col("prev") + _hour(), F.col("ts") - _hour()
     return gaps.select("geo_id", start.alias("gap_start"), end.alias("gap_end"),

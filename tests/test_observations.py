@@ -142,3 +142,17 @@ def test_conform_rounds_half_away_and_nulls_nan(spark):
     row = obs.conform_gold(batch).first()
     assert (row.lat, row.lon) == (Decimal("1.000001"), Decimal("-2.000001"))
     assert (row.pm2_5, row.pm10, row.co) == (Decimal("0.0001"), Decimal("-0.0001"), None)
+
+
+def test_split_series_windows_equal_one_window(spark):
+    from pyspark.sql import Window
+    from airshed.operators.series import along_series
+    rows = [("hot", at(h), float(h % 13) if h % 7 else None) for h in range(0, 3000, 1)]
+    rows += [("hot", at(h) + dt.timedelta(minutes=30), 1.0) for h in range(0, 3000, 97)]
+    rows += [("cold", at(h * 5), float(h)) for h in range(40)]
+    df = spark.createDataFrame(rows, "geo_id string, ts timestamp, pm2_5 double")
+    w = Window.partitionBy("geo_id").orderBy("ts")
+    whole = df.withColumn("s", F.sum("pm2_5").over(w.rowsBetween(-23, 0))).withColumn("p", F.lag("ts").over(w))
+    split = along_series(df, ["geo_id"], 23, {"s": lambda v: F.sum("pm2_5").over(v.rowsBetween(-23, 0)),
+                                              "p": lambda v: F.lag("ts").over(v)}, chunk=100)
+    assert sorted(whole.collect()) == sorted(split.collect())
