@@ -19,6 +19,7 @@ from airshed.operators.observations import (
     conform_gold, dedupe_observations, mean_as_stored, rolling_pm25_sums,
 )
 from airshed.schemas import COORD, GOLD_CONFORMED, GOLD_STORE, MEASURES
+from airshed.session import cut_lineage
 
 KEY = ["geo_id", "ts"]
 STORED_ORDER = [f.name for f in GOLD_STORE.fields]
@@ -137,7 +138,7 @@ def rebuild_rolling_history(gold: DataFrame, records: DataFrame, as_of: Column)
     rows = joined.select(F.col("g.gold_id").alias("gold_id"), *KEY, *[pick(c) for c in taken],
                          F.col("g.created_at").alias("created_at"), hit.alias("_hit"),
                          F.col("g.updated_at").alias("_old_updated"))
-    rolled = rolling_pm25_sums(rows, ("geo_id",))
+    rolled = rolling_pm25_sums(cut_lineage(rows), ("geo_id",))
     scored = rolled.select(
         "gold_id", *KEY, *taken[:-len(MEASURES)],
         *[stored_decimal(m).alias(m) for m in MEASURES],

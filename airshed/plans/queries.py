@@ -16,7 +16,7 @@ from airshed.functions.scoring import risk_score as score_risk
 from airshed.operators import audit, geocoding, ingest, ledger, merge, observations, quality, registry, views
 from airshed.plans import jobs
 from airshed.schemas import GOLD_CONFORMED
-from airshed.session import fresh_folder
+from airshed.session import cut_lineage, fresh_folder
 from airshed.sources import sinks
 from airshed.sources.gold_table import merge_into_gold_table, read_gold_table, refresh_gold_table, write_gold_table
 from airshed.sources.tables import Tables
@@ -224,7 +224,7 @@ def dedupe_observations(spark: SparkSession, folder: str) -> DataFrame:
 def rolling_pm25(spark: SparkSession, folder: str) -> DataFrame:
     """Deduplicated readings with the mean PM2.5 of each location's last 24 readings."""
     deduped = observations.observations_all(_records(Tables(spark, folder)))
-    return observations.rolling_pm25(deduped.select("geo_id", "ts", "pm2_5"))
+    return observations.rolling_pm25(cut_lineage(deduped.select("geo_id", "ts", "pm2_5")))
 
 
 def aqi_category(spark: SparkSession, folder: str) -> DataFrame:

@@ -47,3 +47,15 @@ def work_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unused path under the work root, for one job's outputs; writers create it."""
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and continue from there.
+
+    Used before plans that read one expensive input along several branches
+    (a join of a frame with its own aggregate), so the input is computed once,
+    and so a lost executor recomputes from the checkpoint rather than from the
+    raw documents.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
