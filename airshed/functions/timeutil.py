@@ -42,3 +42,9 @@ def hours_between(later: Column, earlier: Column) -> Column:
 def run_id_text(ts: Column | str) -> Column:
     """A run id, the UTC time as ``yyyyMMddTHHmmssZ``."""
     return F.date_format(utc_wall_clock(ts), "yyyyMMdd'T'HHmmss'Z'")
+
+
+def request_window(as_of: Column, history_hours: Column | int = 72) -> tuple[Column, Column]:
+    """The history a run requests: (``as_of`` minus ``history_hours`` hours, ``as_of``)."""
+    hours = history_hours if isinstance(history_hours, Column) else F.lit(history_hours)
+    return as_of - F.make_dt_interval(F.lit(0), hours), as_of

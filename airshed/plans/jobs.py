@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed import schemas
+from airshed.functions.timeutil import request_window, run_id_text
 from airshed.operators import geocoding, ingest, observations
 from airshed.operators.ledger import batch_responses
 from airshed.sources import sinks
@@ -83,6 +84,26 @@ def append_event(spark: SparkSession, tables: Tables, ws: Workspace, **fields) -
     spark.createDataFrame([row], schemas.RUN_EVENTS).write.mode("append").parquet(ws.events)
 
 
+def create_run(spark: SparkSession, tables: Tables, ws: Workspace, pipeline_run_id: int,
+               as_of: dt.datetime | None = None, history_hours: int = 72, source: str = "history_api") -> str:
+    """Open a run: append its create event (status ``running``) unless its run id already has one.
+
+    The window is the ``history_hours`` before ``as_of`` (now by default) and
+    the run id is ``as_of`` as ``yyyyMMddTHHmmssZ``. Returns the run id.
+    """
+    as_of = as_of or dt.datetime.now(dt.timezone.utc)
+    clock = spark.createDataFrame([(as_of,)], "as_of timestamp")
+    start, end = request_window(F.col("as_of"), history_hours)
+    row = clock.select(run_id_text("as_of").alias("run_id"), start.alias("s"), end.alias("e")).first()
+    exists = (run_events(spark, tables, ws).filter((F.col("run_id") == row["run_id"])
+                                                   & (F.col("event_type") == "create")).limit(1).count())
+    if not exists:
+        append_event(spark, tables, ws, run_id=row["run_id"], event_type="create", pipeline_run_id=pipeline_run_id,
+                     source=source, history_hours=history_hours, window_start_utc=row["s"],
+                     window_end_utc=row["e"], status="running")
+    return row["run_id"]
+
+
 def stored_table(spark: SparkSession, ws: Workspace) -> DataFrame | None:
     if not _exists(spark, ws.raw):
         return None

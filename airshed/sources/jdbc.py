@@ -1,0 +1,29 @@
+"""Database tables over JDBC: partitioned reads and append or overwrite writes.
+
+Spark's JDBC writer cannot merge on a key; merge with
+:func:`airshed.operators.merge.upsert_gold` and write the result.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+                    partition_column: str | None = None, lower_bound: int | None = None,
+                    upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """Read a table, split into ``num_partitions`` range reads on a numeric column when one is given."""
+    props = dict(properties or {})
+    if partition_column is None:
+        return spark.read.jdbc(url, table, properties=props)
+    return spark.read.jdbc(url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+                           numPartitions=num_partitions, properties=props)
+
+
+def write_jdbc_table(df: DataFrame, url: str, table: str, mode: str = "append",
+                     properties: dict[str, str] | None = None, batch_size: int = 10_000) -> None:
+    """Append to or overwrite a table, in batches of ``batch_size`` rows per statement."""
+    if mode not in ("append", "overwrite"):
+        raise ValueError("JDBC tables are appended to or overwritten; merge first for keyed updates")
+    props = {"batchsize": str(batch_size), **(properties or {})}
+    df.write.jdbc(url, table, mode=mode, properties=props)

@@ -59,3 +59,17 @@ def test_publish_needs_a_sink_and_templates_paths(spark, sf_tiny):
     assert sinks.object_path("s3a://b/base", "  ", "gold") == "s3a://b/base/gold.parquet"
     assert sinks.object_path("s3a://b/base", None, "gold") == "s3a://b/base/gold.parquet"
     assert sinks.object_path("s3a://b/base/", "exports/{table_name}.parquet", "g") == "s3a://b/base/exports/g.parquet"
+
+
+def test_create_run_is_idempotent_per_run_id(spark, sf_tiny):
+    import datetime as dt
+    t = Tables(spark, sf_tiny)
+    ws = jobs.Workspace(tempfile.mkdtemp(prefix="create-") + "/ws")
+    as_of = dt.datetime(2026, 4, 5, 12, 30, 15, 123456, tzinfo=dt.timezone.utc)
+    assert jobs.create_run(spark, t, ws, 9001, as_of) == "20260405T123015Z"
+    assert jobs.create_run(spark, t, ws, 9001, as_of) == "20260405T123015Z"
+    created = spark.read.parquet(ws.events).collect()
+    assert len(created) == 1
+    row = created[0]
+    assert (row.status, row.history_hours) == ("running", 72)
+    assert row.window_end_utc - row.window_start_utc == dt.timedelta(hours=72)
