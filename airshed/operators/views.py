@@ -151,3 +151,24 @@ def normalize_output(gold: DataFrame) -> DataFrame:
         "geo_id", "ts", iso_utc("ts").alias("ts_text"), "city", "country_code", r3("lat"), r3("lon"), "aqi",
         *[r3(m) for m in MEASURES], r3("pm2_5_24h_avg"), "aqi_category", r3("risk_score"),
     )
+
+
+def pm25_daily_rollup(gold: DataFrame) -> DataFrame:
+    """Per location and UTC day: readings, PM2.5 readings, mean, min and max PM2.5, and hours without a reading.
+
+    One aggregation keyed by (location, day), combined map-side before the shuffle.
+    """
+    from airshed.functions.timeutil import utc_date, utc_wall_clock
+
+    rows = gold.filter(F.col("ts").isNotNull()).select(
+        "geo_id", utc_date("ts").alias("day"), F.hour(utc_wall_clock("ts")).alias("_hour"), "pm2_5")
+    daily = rows.groupBy("geo_id", "day").agg(
+        F.count(F.lit(1)).cast("long").alias("readings"),
+        F.count("pm2_5").cast("long").alias("pm25_readings"),
+        F.when(F.count("pm2_5") > 0, F.sum("pm2_5").cast("double") / F.count("pm2_5")).alias("pm2_5_mean"),
+        F.min("pm2_5").alias("pm2_5_min"),
+        F.max("pm2_5").alias("pm2_5_max"),
+        F.count_distinct("_hour").alias("_hours"),
+    )
+    return daily.select("geo_id", "day", "readings", "pm25_readings", "pm2_5_mean", "pm2_5_min", "pm2_5_max",
+                        (F.lit(24) - F.col("_hours")).cast("int").alias("missing_hours"))

@@ -477,6 +477,11 @@ def top_risk_cities(spark: SparkSession, folder: str) -> DataFrame:
     return views.top_risk_cities(Tables(spark, folder).gold_store)
 
 
+def pm25_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily PM2.5 figures and missing hours per location."""
+    return views.pm25_daily_rollup(Tables(spark, folder).gold_store)
+
+
 def normalize_output(spark: SparkSession, folder: str) -> DataFrame:
     """Every observation rendered as the dashboard serves it."""
     return views.normalize_output(Tables(spark, folder).gold_store)

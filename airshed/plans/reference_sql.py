@@ -516,6 +516,12 @@ NORMALIZE_OUTPUT = f"""SELECT geo_id, ts, city, country_code, CAST(round(lat, 3)
        CAST(round(risk_score, 3) AS DOUBLE) AS risk_score
 FROM gold_store WHERE ts IS NOT NULL"""
 
+PM25_DAILY_ROLLUP = """SELECT geo_id, CAST(timezone('UTC', ts) AS DATE) AS day, CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(pm2_5) AS BIGINT) AS pm25_readings, CAST(sum(pm2_5) AS DOUBLE) / count(pm2_5) AS pm2_5_mean,
+       min(pm2_5) AS pm2_5_min, max(pm2_5) AS pm2_5_max,
+       CAST(24 - count(DISTINCT hour(timezone('UTC', ts))) AS INTEGER) AS missing_hours
+FROM gold_store WHERE ts IS NOT NULL GROUP BY geo_id, CAST(timezone('UTC', ts) AS DATE)"""
+
 _ALL = {
     "read_city_csv": READ_CITY_CSV, "normalize_text": NORMALIZE_TEXT, "valid_cities": VALID_CITIES,
     "distinct_cities": DISTINCT_CITIES, "seed_report": SEED_REPORT, "seed_cities": SEED_CITIES,
@@ -536,6 +542,7 @@ _ALL = {
     "worst_pm25_city": WORST_PM25_CITY, "compare_cities": COMPARE_CITIES, "top_risk_cities": TOP_RISK_CITIES,
     "hourly_gaps": HOURLY_GAPS, "stale_cities": STALE_CITIES, "stale_scores": STALE_SCORES,
     "split_locations": SPLIT_LOCATIONS, "revised_readings": REVISED_READINGS,
+    "pm25_daily_rollup": PM25_DAILY_ROLLUP,
 }
 
 

@@ -71,3 +71,11 @@ def test_normalize_output_text_time(spark):
                              dict(geo_id="B", ts=at(0) + dt.timedelta(microseconds=5), lat=Decimal("-1.2345"))])
     out = {r.geo_id: (r.ts_text, r.lat) for r in views.normalize_output(gold).collect()}
     assert out == {"A": ("2026-01-01T00:00:00+00:00", 1.235), "B": ("2026-01-01T00:00:00.000005+00:00", -1.235)}
+
+
+def test_daily_rollup_with_a_day_without_pm25(spark):
+    rows = [dict(geo_id="A", ts=at(h), pm2_5=Decimal(h)) for h in range(0, 24, 2)]
+    rows += [dict(geo_id="A", ts=at(h, day=2), pm2_5=None) for h in range(3)]
+    out = {r.day.day: r for r in views.pm25_daily_rollup(gold_rows(spark, rows)).collect()}
+    assert (out[1].readings, out[1].pm2_5_mean, out[1].pm2_5_max, out[1].missing_hours) == (12, 11.0, Decimal("22"), 12)
+    assert (out[2].pm25_readings, out[2].pm2_5_mean, out[2].missing_hours) == (0, None, 21)
