@@ -81,7 +81,8 @@ def with_new_ids(df: DataFrame, key: Sequence[str], top: DataFrame, name: str) -
     the counts of the buckets before. Unlike a range partitioning this needs
     no sampling pass over the input; the offsets table has one row per bucket.
     """
-    buckets = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    setting = str(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = int(setting) if setting.isdigit() else df.sparkSession.sparkContext.defaultParallelism
     numbered = (df.withColumn("_b", F.pmod(F.xxhash64(*key), F.lit(buckets)))
                 .withColumn("_local", F.row_number().over(Window.partitionBy("_b").orderBy(*key))))
     counts = numbered.groupBy("_b").agg(F.max("_local").alias("_n"))
