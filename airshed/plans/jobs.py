@@ -18,7 +18,7 @@ from airshed.functions.timeutil import request_window, run_id_text
 from airshed.operators import geocoding, ingest, observations
 from airshed.operators.ledger import batch_responses
 from airshed.sources import sinks
-from airshed.sources.gold_table import _exists, merge_into_gold_table, read_gold_table, write_gold_table
+from airshed.sources.gold_table import merge_into_gold_table, path_exists, read_gold_table, write_gold_table
 from airshed.sources.tables import Tables
 
 SINKS = ("table", "file", "blob")
@@ -61,16 +61,16 @@ class Workspace:
 
 def seed_workspace(spark: SparkSession, tables: Tables, ws: Workspace) -> None:
     """Start a workspace from existing stored tables: the gold table and the coordinate cache."""
-    if not _exists(spark, ws.gold):
+    if not path_exists(spark, ws.gold):
         write_gold_table(tables.gold_store, ws.gold, dynamic=False)
-    if not _exists(spark, ws.cache):
+    if not path_exists(spark, ws.cache):
         tables.geocode_cache.write.parquet(ws.cache)
 
 
 def run_events(spark: SparkSession, tables: Tables, ws: Workspace) -> DataFrame:
     """The run events: the landed ledger plus every event this workspace appended."""
     base = tables.run_events
-    if _exists(spark, ws.events):
+    if path_exists(spark, ws.events):
         base = base.unionByName(spark.read.schema(schemas.RUN_EVENTS).parquet(ws.events))
     return base
 
@@ -105,7 +105,7 @@ def create_run(spark: SparkSession, tables: Tables, ws: Workspace, pipeline_run_
 
 
 def stored_table(spark: SparkSession, ws: Workspace) -> DataFrame | None:
-    if not _exists(spark, ws.raw):
+    if not path_exists(spark, ws.raw):
         return None
     return spark.read.parquet(ws.raw)
 
