@@ -20,10 +20,12 @@ def spread(df: DataFrame) -> DataFrame:
     is; a small file with a single row group would otherwise be parsed by one
     task. Column pruning and filters still reach the scan below the exchange.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
