@@ -509,7 +509,11 @@ SELECT geo_id, ts, CAST(count(DISTINCT (aqi, {', '.join(MEASURES)})) AS INTEGER)
 FROM per_env GROUP BY geo_id, ts
 HAVING count(*) >= 2 AND count(DISTINCT (aqi, {', '.join(MEASURES)})) >= 2"""
 
-NORMALIZE_OUTPUT = f"""SELECT geo_id, ts, city, country_code, CAST(round(lat, 3) AS DOUBLE) AS lat,
+NORMALIZE_OUTPUT = f"""SELECT geo_id, ts,
+       strftime(timezone('UTC', ts), '%Y-%m-%dT%H:%M:%S') ||
+         CASE WHEN epoch_us(ts) % 1000000 <> 0 THEN strftime(timezone('UTC', ts), '.%f') ELSE '' END || '+00:00'
+         AS ts_text,
+       city, country_code, CAST(round(lat, 3) AS DOUBLE) AS lat,
        CAST(round(lon, 3) AS DOUBLE) AS lon, aqi,
        {', '.join(f'CAST(round({m}, 3) AS DOUBLE) AS {m}' for m in MEASURES)},
        CAST(round(pm2_5_24h_avg, 3) AS DOUBLE) AS pm2_5_24h_avg, aqi_category,
@@ -542,7 +546,7 @@ _ALL = {
     "worst_pm25_city": WORST_PM25_CITY, "compare_cities": COMPARE_CITIES, "top_risk_cities": TOP_RISK_CITIES,
     "hourly_gaps": HOURLY_GAPS, "stale_cities": STALE_CITIES, "stale_scores": STALE_SCORES,
     "split_locations": SPLIT_LOCATIONS, "revised_readings": REVISED_READINGS,
-    "pm25_daily_rollup": PM25_DAILY_ROLLUP,
+    "pm25_daily_rollup": PM25_DAILY_ROLLUP, "normalize_output": NORMALIZE_OUTPUT,
 }
 
 
