@@ -110,17 +110,23 @@ def stored_table(spark: SparkSession, ws: Workspace) -> DataFrame | None:
     return spark.read.parquet(ws.raw)
 
 
-def ingest_landing(spark: SparkSession, tables: Tables, ws: Workspace) -> DataFrame:
+def ingest_landing(spark: SparkSession, tables: Tables, ws: Workspace, window: tuple | None = None) -> DataFrame:
     """Append windows not yet stored to the workspace's raw table; a rerun adds nothing.
 
-    Unparseable payloads and unknown cities go to the quarantine with a reason.
+    With ``window`` (start, end) only landings of exactly that request window
+    are read; the filter reaches the Parquet scan. Unparseable payloads and
+    unknown cities go to the quarantine with a reason.
     """
-    index = ingest.envelope_index(tables.landed_responses, tables.city_registry)
+    landed = tables.landed_responses
+    if window is not None:
+        landed = landed.filter((F.col("request_start_utc") == F.lit(window[0]))
+                               & (F.col("request_end_utc") == F.lit(window[1])))
+    index = ingest.envelope_index(landed, tables.city_registry)
     winners = ingest.choose_stored(index)
     existing = stored_table(spark, ws)
     if existing is not None:
         winners = winners.join(existing.select(*ingest.WINDOW), ingest.WINDOW, "left_anti")
-    fresh = ingest.stored_responses(tables.landed_responses, tables.city_registry, winners)
+    fresh = ingest.stored_responses(landed, tables.city_registry, winners)
     fresh.write.mode("append").parquet(ws.raw)
     ingest.ingest_quarantine(index).write.mode("append").parquet(f"{ws.quarantine}/ingest")
     return spark.read.parquet(ws.raw)
@@ -183,15 +189,16 @@ def process_run(spark: SparkSession, tables: Tables, ws: Workspace, pipeline_run
     the same rows and leaves the same gold table.
     """
     runs = observations.run_windows(run_events(spark, tables, ws))
-    found = runs.filter(F.col("pipeline_run_id") == F.lit(pipeline_run_id)).select("run_id").first()
+    found = runs.filter(F.col("pipeline_run_id") == F.lit(pipeline_run_id)).first()
     if found is None:
         raise ValueError(f"run {pipeline_run_id} has no create event")
     run_id = found["run_id"]
+    window = (found["window_start_utc"], found["window_end_utc"])
     seed_workspace(spark, tables, ws)
     append_event(spark, tables, ws, run_id=run_id, event_type="update", status="running")
     try:
         refresh_cache(spark, tables, ws)
-        stored = ingest_landing(spark, tables, ws)
+        stored = ingest_landing(spark, tables, ws, window)
         records = ingest.raw_records(stored, tables.city_registry)
         batch_path = f"{ws.root}/batches/pipeline_run_id={pipeline_run_id}"
         run_batch(records, runs, pipeline_run_id).write.mode("overwrite").parquet(batch_path)
