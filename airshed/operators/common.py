@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airshed.session import cut_lineage
+
 IDENTITY = ["city", "country_code", "state"]
 
 
@@ -41,11 +42,12 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     Rows are range-partitioned on the order, numbered inside each range, and
     shifted by the row counts of the ranges before them. Only one count per
     range partition, a table bounded by the partition count, is broadcast.
+    The numbered rows are checkpointed, so both uses see the same partition
+    numbering; this makes the call run one job eagerly.
     """
-    ranged = (df.repartitionByRange(*order)
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    ranged = cut_lineage(df.repartitionByRange(*order)
+                         .withColumn("_part", F.spark_partition_id())
+                         .withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order))))
     counts = ranged.groupBy("_part").agg(F.max("_local").alias("_n"))
     offsets = counts.select(
         "_part",
