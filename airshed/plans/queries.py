@@ -42,8 +42,18 @@ def _runs(t: Tables) -> DataFrame:
 
 
 def _latest_run(t: Tables) -> Row:
-    """The created run with the latest first create (ties by the higher id)."""
-    return _runs(t).orderBy(F.col("started_at").desc(), F.col("pipeline_run_id").desc()).first()
+    """The created run with the latest first create (ties by the higher id).
+
+    Without any created run this is a stand-in that matches no rows, so the
+    run's batch is empty.
+    """
+    row = _runs(t).orderBy(F.col("started_at").desc(), F.col("pipeline_run_id").desc()).first()
+    if row is None:
+        import datetime as dt
+
+        return Row(pipeline_run_id=-1, started_at=dt.datetime(1970, 1, 1), run_id=None,
+                   window_start_utc=None, window_end_utc=None)
+    return row
 
 
 def _batch(t: Tables, run_id: int) -> DataFrame:
