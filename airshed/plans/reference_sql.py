@@ -106,6 +106,15 @@ def _rolling(part: str) -> str:
             f"count(pm2_5) OVER {w} END")
 
 
+def _rolling_stored(part: str) -> str:
+    """The rolling mean in stored form, exactly: ten-thousandths summed as integers, rounded half away from zero."""
+    w = f"(PARTITION BY {part} ORDER BY ts ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)"
+    units = f"CAST({_dec('pm2_5', 'DECIMAL(12,4)')} * 10000 AS BIGINT)"
+    s, n = f"sum({units}) OVER {w}", f"count(pm2_5) OVER {w}"
+    return (f"CASE WHEN {n} > 0 THEN CAST(CAST(sign({s}) * ((2 * abs({s}) + {n}) // (2 * {n})) AS DECIMAL(18,0)) "
+            f"* CAST(0.0001 AS DECIMAL(5,4)) AS DECIMAL(12,4)) END")
+
+
 RUNS = """runs AS (
   SELECT pipeline_run_id, run_id, window_start_utc, window_end_utc, event_at AS started_at FROM (
     SELECT *, row_number() OVER (PARTITION BY pipeline_run_id ORDER BY event_at, event_id) AS cn
@@ -526,6 +535,53 @@ PM25_DAILY_ROLLUP = """SELECT geo_id, CAST(timezone('UTC', ts) AS DATE) AS day,
        CAST(24 - count(DISTINCT hour(timezone('UTC', ts))) AS INTEGER) AS missing_hours
 FROM gold_store WHERE ts IS NOT NULL GROUP BY geo_id, CAST(timezone('UTC', ts) AS DATE)"""
 
+def _stored_form(p: str = "") -> str:
+    return (f"{p}geo_id, {p}ts, {p}pipeline_run_id, {p}raw_response_id, {p}city_id, {p}city, {p}country_code, "
+            f"{_dec(p + 'lat', 'DECIMAL(9,6)')} AS lat, {_dec(p + 'lon', 'DECIMAL(9,6)')} AS lon, {p}aqi, "
+            + ", ".join(f"{_dec(p + m, 'DECIMAL(12,4)')} AS {m}" for m in MEASURES)
+            + f", {_dec(p + 'pm2_5_24h_avg', 'DECIMAL(12,4)')} AS pm2_5_24h_avg, {p}aqi_category, "
+            f"{_dec(p + 'risk_score', 'DECIMAL(12,4)')} AS risk_score")
+
+
+STORED_VALUES = ("geo_id, ts, pipeline_run_id, raw_response_id, city_id, city, country_code, lat, lon, aqi, "
+                 + ", ".join(MEASURES) + ", pm2_5_24h_avg, aqi_category, risk_score")
+
+PROCESS_RUN = f"""WITH {BATCHES}, {LATEST_RUN}
+SELECT gold_batch.* FROM gold_batch JOIN latest_run USING (pipeline_run_id)"""
+
+STREAM_INGEST = f"""WITH {STORED}
+SELECT raw_response_id, pipeline_run_id, city_id, geo_id, lat, lon, request_start_utc, request_end_utc, status_code,
+       record_count, fetched_at FROM stored"""
+
+INCREMENTAL_REFRESH = f"""WITH {BATCHES},
+exact AS (SELECT *, {_rolling_stored('pipeline_run_id, geo_id')} AS stored_mean FROM bdedup),
+scored AS (SELECT g.*, e.stored_mean FROM gold_batch g
+           JOIN exact e USING (pipeline_run_id, geo_id, ts)),
+last_rows AS (SELECT * EXCLUDE (rn) FROM (
+  SELECT g.*, row_number() OVER (PARTITION BY g.geo_id, g.ts ORDER BY r.started_at DESC, g.pipeline_run_id DESC) AS rn
+  FROM scored g JOIN runs r USING (pipeline_run_id)) WHERE rn = 1),
+conformed AS (SELECT {_stored_form().replace(_dec('pm2_5_24h_avg', 'DECIMAL(12,4)'), 'stored_mean')} FROM last_rows)
+SELECT * FROM conformed
+UNION ALL
+SELECT {STORED_VALUES} FROM gold_store g
+WHERE NOT EXISTS (SELECT 1 FROM conformed c WHERE c.geo_id = g.geo_id AND c.ts = g.ts)"""
+
+_TAKEN = ["pipeline_run_id", "raw_response_id", "city_id", "city", "country_code"]
+REBUILD_ROLLING_HISTORY = f"""WITH {DEDUPED},
+merged AS (
+  SELECT coalesce(r.geo_id, g.geo_id) AS geo_id, coalesce(r.ts, g.ts) AS ts,
+         {', '.join(f'CASE WHEN r.geo_id IS NOT NULL THEN r.{c} ELSE g.{c} END AS {c}' for c in _TAKEN)},
+         CASE WHEN r.geo_id IS NOT NULL THEN {_dec('r.lat', 'DECIMAL(9,6)')} ELSE g.lat END AS lat,
+         CASE WHEN r.geo_id IS NOT NULL THEN {_dec('r.lon', 'DECIMAL(9,6)')} ELSE g.lon END AS lon,
+         CASE WHEN r.geo_id IS NOT NULL THEN r.aqi ELSE g.aqi END AS aqi,
+         {', '.join(f'CASE WHEN r.geo_id IS NOT NULL THEN r.{m} ELSE CAST(g.{m} AS DOUBLE) END AS {m}' for m in MEASURES)}
+  FROM gold_store g FULL OUTER JOIN dedup r ON g.geo_id = r.geo_id AND g.ts = r.ts)
+SELECT geo_id, ts, pipeline_run_id, raw_response_id, city_id, city, country_code, lat, lon, aqi,
+       {', '.join(_dec(m, 'DECIMAL(12,4)') + ' AS ' + m for m in MEASURES)},
+       {_rolling_stored('geo_id')} AS pm2_5_24h_avg, {_category()} AS aqi_category,
+       {_dec(_risk(), 'DECIMAL(12,4)')} AS risk_score
+FROM merged"""
+
 _ALL = {
     "read_city_csv": READ_CITY_CSV, "normalize_text": NORMALIZE_TEXT, "valid_cities": VALID_CITIES,
     "distinct_cities": DISTINCT_CITIES, "seed_report": SEED_REPORT, "seed_cities": SEED_CITIES,
@@ -547,6 +603,8 @@ _ALL = {
     "hourly_gaps": HOURLY_GAPS, "stale_cities": STALE_CITIES, "stale_scores": STALE_SCORES,
     "split_locations": SPLIT_LOCATIONS, "revised_readings": REVISED_READINGS,
     "pm25_daily_rollup": PM25_DAILY_ROLLUP, "normalize_output": NORMALIZE_OUTPUT,
+    "process_run": PROCESS_RUN, "stream_ingest": STREAM_INGEST, "incremental_refresh": INCREMENTAL_REFRESH,
+    "rebuild_rolling_history": REBUILD_ROLLING_HISTORY, "stream_gold_refresh": REBUILD_ROLLING_HISTORY,
 }
 
 
