@@ -34,3 +34,27 @@ def test_latest_rows_read_only_the_needed_columns(spark, sf_tiny):
     assert "ReadSchema" in plan
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0] if "ReadSchema: " in plan else plan
     assert "gold_id" not in read_schema and "created_at" not in read_schema
+
+
+def test_gold_table_date_reads_prune_partitions(spark, sf_tiny):
+    import datetime as dt
+    import tempfile
+
+    from airshed.sources import gold_table
+
+    path = tempfile.mkdtemp(prefix="gold-") + "/t"
+    gold_table.write_gold_table(Tables(spark, sf_tiny).gold_store, path, dynamic=False)
+    day = gold_table.date_folders(spark, path)[0]
+    plan = _plan(gold_table.read_dates(spark, path, [day]))
+    filters = plan[plan.find("PartitionFilters"):].split("]")[0]
+    assert "date" in filters and str(day) in filters
+    assert isinstance(day, dt.date)
+
+
+def test_spread_leaves_large_scans_alone(spark):
+    from airshed.sources.tables import spread
+
+    wide = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
+    assert "Exchange" not in _plan(spread(wide))
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert "RoundRobinPartitioning" in _plan(spread(narrow))
