@@ -81,7 +81,9 @@ def envelope_records(landed: DataFrame, registry: DataFrame) -> DataFrame:
 
 def revised_readings(landed: DataFrame, registry: DataFrame) -> DataFrame:
     """Hours whose readings differ between the envelopes that carry them."""
-    flat = flatten_observations(envelope_records(landed, registry))
+    flat = flatten_observations(envelope_records(landed, registry)).repartition("geo_id", "ts")
+    # One exchange on (location, hour) serves both aggregations; an hour's rows are bounded by the
+    # envelopes that carry it.
     per_envelope = last_by(flat, ["geo_id", "ts", "raw_response_id"], ["pos"], ["aqi", *MEASURES])
     values = F.struct(*[F.col(c) for c in ["aqi", *MEASURES]])
     hours = per_envelope.groupBy("geo_id", "ts").agg(
