@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm.packing import pack_documents
+from airshed.llm.quality import filter_quality
 from airshed.llm.records import read_records, write_records
 from airshed.llm.tokens import token_counts
 from airshed.session import fresh_folder
@@ -36,3 +37,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Count every document's tokens and mark those of more than 512."""
     return token_counts(_table(spark, folder, "documents"), _tokenizer()).withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def quality_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Count quality signals of every document and judge it against the bounds of its language and source."""
+    return filter_quality(_table(spark, folder, "documents")).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")

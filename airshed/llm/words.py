@@ -155,3 +155,25 @@ def distinct_per_document(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.nd
     keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
     edges = np.searchsorted(keys >> (np.uint64(64) - bits), np.arange(n + 1, dtype=np.uint64))
     return keys << bits, edges
+
+
+def repeated_in_document(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Marks the hashes that occur twice or more within their document."""
+    n = len(bounds) - 1
+    bits = np.uint64(max(1, int(n).bit_length()))
+    doc = np.repeat(np.arange(n, dtype=np.uint64), np.diff(bounds))
+    keys = (doc << (np.uint64(64) - bits)) | (hashes >> bits)
+    order = np.argsort(keys)
+    same = keys[order][1:] == keys[order][:-1]
+    marks = np.zeros(len(keys), bool)
+    marks[order[1:][same]] = True
+    marks[order[:-1][same]] = True
+    return marks
+
+
+def covered_words(n_words: int, starts: np.ndarray, size: int) -> np.ndarray:
+    """Marks the words that windows of ``size`` words, starting at ``starts``, cover."""
+    steps = np.zeros(n_words + 1, np.int64)
+    steps[starts] += 1
+    steps[starts + size] -= 1
+    return np.cumsum(steps[:-1]) > 0
