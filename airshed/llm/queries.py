@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.llm.near_duplicates import near_duplicates
 from airshed.llm.packing import pack_documents
 from airshed.llm.quality import filter_quality
 from airshed.llm.records import read_records, write_records
@@ -42,3 +43,8 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def quality_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Count quality signals of every document and judge it against the bounds of its language and source."""
     return filter_quality(_table(spark, folder, "documents")).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents by near-duplicates and mark the first of each group."""
+    return near_duplicates(_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id", "kept")

@@ -15,6 +15,9 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
+SLICE_DOCUMENTS = 4095
+#: Top bits that tell a slice's documents apart where their hashes are sorted together.
+DOCUMENT_BITS = np.uint64(12)
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -38,7 +41,7 @@ class Texts(NamedTuple):
 def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
     """Cut a text column into slices of about ``max_bytes``, so temporaries stay small; a document is never cut.
 
-    A null text counts as an empty one.
+    A slice has ``SLICE_DOCUMENTS`` documents at most. A null text counts as an empty one.
     """
     column = column.cast(pa.large_string()).fill_null("")
     if len(column) == 0:
@@ -49,7 +52,7 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
     first = 0
     while first < len(column):
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + max_bytes, "right")) - 1)
-        last = min(last, len(column))
+        last = min(last, first + SLICE_DOCUMENTS, len(column))
         yield Texts(first, last, content[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
 
@@ -143,26 +146,22 @@ def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
-def distinct_per_document(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each document's distinct hashes, ascending, and the new bounds.
+def _keyed(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    doc = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
+    return (doc << (np.uint64(64) - DOCUMENT_BITS)) | (hashes >> DOCUMENT_BITS)
 
-    Documents are told apart by the top bits, which a hash of this size can spare.
-    """
-    n = len(bounds) - 1
-    bits = np.uint64(max(1, int(n).bit_length()))
-    doc = np.repeat(np.arange(n, dtype=np.uint64), np.diff(bounds))
-    keys = np.sort((doc << (np.uint64(64) - bits)) | (hashes >> bits))
+
+def distinct_per_document(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each document's distinct hashes, ascending and without their lowest 12 bits, and the new bounds."""
+    keys = np.sort(_keyed(hashes, bounds))
     keys = keys[np.concatenate([[True], keys[1:] != keys[:-1]])] if len(keys) else keys
-    edges = np.searchsorted(keys >> (np.uint64(64) - bits), np.arange(n + 1, dtype=np.uint64))
-    return keys << bits, edges
+    edges = np.searchsorted(keys >> (np.uint64(64) - DOCUMENT_BITS), np.arange(len(bounds), dtype=np.uint64))
+    return keys << DOCUMENT_BITS, edges
 
 
 def repeated_in_document(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Marks the hashes that occur twice or more within their document."""
-    n = len(bounds) - 1
-    bits = np.uint64(max(1, int(n).bit_length()))
-    doc = np.repeat(np.arange(n, dtype=np.uint64), np.diff(bounds))
-    keys = (doc << (np.uint64(64) - bits)) | (hashes >> bits)
+    keys = _keyed(hashes, bounds)
     order = np.argsort(keys)
     same = keys[order][1:] == keys[order][:-1]
     marks = np.zeros(len(keys), bool)
