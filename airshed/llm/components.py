@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.session import cut_lineage
+from airshed.llm.storage import saved
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -16,7 +16,7 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     roots themselves, have no row; links to oneself are ignored. Each step only aggregates and joins by node, so a node with very many
     links is split like any skewed join.
     """
-    edges = cut_lineage(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v").distinct())
+    edges = saved(links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where("u > v").distinct(), "links")
     before = None
     while True:
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
@@ -28,4 +28,4 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         large = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = cut_lineage(small.union(least).distinct())
+        edges = saved(small.union(least).distinct(), "links")

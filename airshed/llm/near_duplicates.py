@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airshed.llm.components import connected_components
+from airshed.llm.storage import saved
 from airshed.llm.words import distinct_per_document, find_words, mix, slices, windows, word_hashes
-from airshed.session import cut_lineage
 
 REGISTERS = 128
 BAND = 4
@@ -136,7 +136,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col
     """Group documents whose sets of ``shingle``-word runs (A-Z lower-cased) are ``percent`` per cent alike or more.
 
     Documents of one shingle set form a class, and only classes are compared. Within a band's bucket, its first class
-    is compared with all others; later rounds take four times as many such pivots, and only where a bucket still holds
+    is compared with all others; later rounds take sixteen times as many such pivots, and only where a bucket still holds
     different groups, until none is left. So large groups cost one comparison per member, and no pair that shares a
     bucket is skipped unless its classes are already in one group. A pair at the threshold meets in no band once in 190,000.
 
@@ -145,10 +145,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col
     shingle; texts without words, and null ones, have none and are linked with nothing. Null ids are never smallest.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    rows = cut_lineage(sketch_documents(docs, shingle))
+    rows = saved(sketch_documents(docs, shingle), "sketches")
     classes = rows.where("n_shingles > 0").groupBy("fingerprint").agg(
         F.min("doc_id").alias("doc_id"), F.min(F.struct("doc_id", "text_key")).alias("row"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"))
-    classes = cut_lineage(classes).withColumn("id", F.monotonically_increasing_id())
+    classes = saved(classes.withColumn("id", F.monotonically_increasing_id()), "classes")
 
     band = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(i, F.substring("registers", i * (2 * BAND) + 1, F.lit(2 * BAND))))
     members = classes.select(F.explode(band).alias("band"), "id", F.col("id").alias("root"))
@@ -156,21 +156,22 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col
     pivots = 1
     while True:
         unsettled = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-        members = cut_lineage(members.join(unsettled, "band"))
+        members = saved(members.join(unsettled, "band"), "members")
         if members.isEmpty():
             break
         if texts is None:
             wanted = members.select("id").distinct().join(classes.select("id", "row.*"), "id").withColumnsRenamed({"doc_id": "row_id", "text_key": "row_key"})
             found = docs.join(wanted, (F.col("text_key") == F.col("row_key")) & F.col("doc_id").eqNullSafe(F.col("row_id")))
-            texts = cut_lineage(found.groupBy("id").agg(F.first("text").alias("text")))
+            texts = saved(found.groupBy("id").agg(F.first("text").alias("text")), "texts")
         first = members.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("id"))).where(F.col("rank") <= pivots).select("band", F.col("id").alias("pivot"), F.col("root").alias("pivot_root"))
         pairs = members.join(first, "band").where("id > pivot and root != pivot_root").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
-        similar = cut_lineage(_similar(pairs, classes, texts, shingle, percent))
-        links = similar if links is None else links.union(similar)
-        groups = connected_components(links, "a", "b")
+        similar = saved(_similar(pairs, classes, texts, shingle, percent), "links")
+        if links is None or not similar.isEmpty():
+            links = similar if links is None else links.union(similar)
+            groups = connected_components(links, "a", "b")
         members = members.join(first.select("band", F.col("pivot").alias("id")), ["band", "id"], "left_anti").drop("root")
         members = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
-        pivots *= 4
+        pivots *= 16
 
     if groups is not None:
         classes = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
