@@ -11,6 +11,7 @@ from airshed.llm.near_duplicates import near_duplicates
 from airshed.llm.packing import pack_documents
 from airshed.llm.quality import filter_quality
 from airshed.llm.records import read_records, write_records
+from airshed.llm.sharding import shard_documents
 from airshed.llm.tokens import token_counts
 from airshed.session import fresh_folder
 
@@ -48,3 +49,9 @@ def quality_filter(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group all documents by near-duplicates and mark the first of each group."""
     return near_duplicates(_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shuffle all documents into 16 shards whose row counts differ by one at most."""
+    places = shard_documents(_table(spark, folder, "documents"), shards=16)
+    return places.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
