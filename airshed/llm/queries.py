@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airshed.llm.decontamination import find_leaks
 from airshed.llm.near_duplicates import near_duplicates
 from airshed.llm.packing import pack_documents
 from airshed.llm.quality import filter_quality
 from airshed.llm.records import read_records, write_records
+from airshed.llm.repeats import remove_repeats
 from airshed.llm.sharding import shard_documents
 from airshed.llm.tokens import token_counts
 from airshed.session import fresh_folder
@@ -55,3 +57,14 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Shuffle all documents into 16 shards whose row counts differ by one at most."""
     places = shard_documents(_table(spark, folder, "documents"), shards=16)
     return places.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents that hold passages of benchmark items, with the items."""
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).select("doc_id", "item_id", "n_windows", "changed")
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove from every document the passages of 13 words or more that an earlier one has, and digest what is left."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
