@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm.decontamination import find_leaks
@@ -15,6 +15,7 @@ from airshed.llm.records import read_records, write_records
 from airshed.llm.repeats import remove_repeats
 from airshed.llm.sharding import shard_documents
 from airshed.llm.tokens import token_counts
+from airshed.llm.toxicity import fit_on, score_toxicity
 from airshed.session import fresh_folder
 
 
@@ -68,3 +69,16 @@ def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Remove from every document the passages of 13 words or more that an earlier one has, and digest what is left."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeats(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def _part(modulus: int) -> Column:
+    """Deals documents into parts by a checksum of their id; documents without id are in part 0."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus, F.lit(0))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity; documents in part 1 of 3 teach nothing."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_on(docs, _table(spark, folder, "labels").where(_part(3) != 1))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", (_part(3) == 1).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"), "toxic_spans")

@@ -97,9 +97,9 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def find_words(texts: Texts) -> Words:
-    """The words of every document of a slice, in order."""
-    blank = SPACE[texts.data]
+def find_words(texts: Texts, between: np.ndarray = SPACE) -> Words:
+    """The words of every document of a slice, in order; ``between`` marks the bytes that part them."""
+    blank = between[texts.data]
     n = len(blank)
     cut = np.zeros(n + 1, bool)
     cut[texts.offsets] = True
