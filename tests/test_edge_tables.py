@@ -19,7 +19,7 @@ def no_runs(sf_tiny):
     folder = tempfile.mkdtemp(prefix="no-runs-")
     for name in os.listdir(sf_tiny):
         if name.endswith(".parquet"):
-            shutil.copy(os.path.join(sf_tiny, name), folder)
+            shutil.copyfile(os.path.join(sf_tiny, name), os.path.join(folder, name))
     events = pq.read_table(os.path.join(sf_tiny, "run_events.parquet"))
     pq.write_table(events.filter(pc.equal(events["event_type"], "update")), os.path.join(folder, "run_events.parquet"))
     return folder
