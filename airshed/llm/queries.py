@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airshed.llm.decontamination import find_leaks
+from airshed.llm.language_model import score_texts, train
 from airshed.llm.near_duplicates import near_duplicates
 from airshed.llm.packing import pack_documents
 from airshed.llm.quality import filter_quality
@@ -82,3 +83,10 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = fit_on(docs, _table(spark, folder, "labels").where(_part(3) != 1))
     scored = score_toxicity(docs, model)
     return scored.select("doc_id", (_part(3) == 1).alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"), "toxic_spans")
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a bigram model of those outside part 2 of 7."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    scores = score_texts(docs, train(docs.where(_part(7) != 2)))
+    return scores.select("doc_id", (_part(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
