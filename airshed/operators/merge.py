@@ -152,8 +152,3 @@ def rebuild_rolling_history(gold: DataFrame, records: DataFrame, as_of: Column)
     fresh = with_new_ids(scored.filter(F.col("gold_id").isNull()).drop("gold_id"), KEY, top, "gold_id")
     kept = scored.filter(F.col("gold_id").isNotNull())
     return kept.select(*STORED_ORDER).unionByName(fresh.select(*STORED_ORDER))
-
-
-def conformed_view(table: DataFrame, columns: Sequence[str] = GOLD_CONFORMED) -> DataFrame:
-    """The 21 stored value columns of a gold table, without ids and audit times."""
-    return table.select(*columns)

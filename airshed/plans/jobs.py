@@ -212,7 +212,7 @@ def process_run(spark: SparkSession, tables: Tables, ws: Workspace, pipeline_run
         return batch
     except Exception as exc:
         append_event(spark, tables, ws, run_id=run_id, event_type="update", status="failed",
-                     error_message=str(exc)[:4000], finished_at=dt.datetime.now(dt.timezone.utc))
+                     error_message=str(exc), finished_at=dt.datetime.now(dt.timezone.utc))
         raise
 
 
