@@ -23,7 +23,7 @@ from airshed.llm.words import find_words, mix, slices, sums_between, word_hashes
 from airshed.session import fresh_folder
 
 START, END = np.uint64(0x5bd1e9955bd1e995), np.uint64(0xc2b2ae3d27d4eb4f)
-CUT_BYTES = 16 << 20
+CUT_BYTES = 4 << 20
 PAIR = np.dtype([("key", "<u8"), ("n", "<i8")])
 CONTEXT = np.dtype([("key", "<u8"), ("total", "<i8"), ("once", "<i8"), ("twice", "<i8"), ("more", "<i8")])
 WORD = np.dtype([("key", "<u8"), ("n", "<i8"), ("contexts", "<i8")])

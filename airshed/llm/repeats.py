@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from airshed.llm.words import covered_words, find_words, slices, sums_between, windows, word_hashes
 
 #: Suffixes that a task sorts at once before it sends them on, by bytes of text.
-SORTED_BYTES = 16 << 20
+SORTED_BYTES = 4 << 20
 LAST = 2**63 - 1
 GROUPED = "bucket long, suffixes binary, documents binary, doc_id long, text_key long, runs binary"
 FOUND = "doc_id long, text_key long, runs binary, suffixes binary"

@@ -8,7 +8,6 @@ come from prefix sums, so a hash costs the same for any length.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -57,18 +56,17 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Texts]:
         first = last
 
 
-def _grown(n: int) -> int:
-    return 1 << max(20, int(n).bit_length())
+_known_powers: list[np.ndarray] = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-@lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    both = []
-    for base in (_BASE, _INVERSE):
-        powers = np.full(n, base, np.uint64)
-        powers[0] = 1
-        both.append(np.multiply.accumulate(powers))
-    return both[0], both[1]
+def _powers(n: int) -> list[np.ndarray]:
+    """The first ``n`` powers of the base and of its inverse; the longest so far are kept."""
+    if len(_known_powers[0]) < n:
+        for i, base in enumerate((_BASE, _INVERSE)):
+            powers = np.full(max(n, 1 << 20), base, np.uint64)
+            powers[0] = 1
+            _known_powers[i] = np.multiply.accumulate(powers, out=powers)
+    return _known_powers
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -83,7 +81,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of each sequence ``codes[start:end]``; equal sequences have equal hashes wherever they stand."""
-    powers, inverses = _powers(_grown(len(codes) + 1))
+    powers, inverses = _powers(len(codes) + 1)
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(codes * powers[: len(codes)], out=sums[1:])
     return mix((sums[ends] - sums[starts]) * inverses[starts])
