@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.words import covered_words, find_words, slices, sums_between, windows, word_hashes
+from airshed.llm.words import covered_words, find_words, mix, slices, sums_between, windows, word_hashes
 
 #: Suffixes that a task sorts at once before it sends them on, by bytes of text.
 SORTED_BYTES = 4 << 20
@@ -70,7 +70,7 @@ def _suffixes(docs: DataFrame, size: int, bits: int) -> DataFrame:
                     rows = owner[edges[:-1]]
                     packed = [runs[a:b].astype("<i8").tobytes() for a, b in zip(edges[:-1], edges[1:])]
                     none = pa.nulls(len(rows), pa.binary())
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[rows] & ((1 << bits) - 1)), none, none, pa.array(ids[rows]), pa.array(keys[rows]), pa.array(packed, pa.binary())], names)
+                    yield pa.RecordBatch.from_arrays([pa.array(mix(ids[rows].view(np.uint64)).view(np.int64) & ((1 << bits) - 1)), none, none, pa.array(ids[rows]), pa.array(keys[rows]), pa.array(packed, pa.binary())], names)
                 hashes = found.hashes[order[first]]
                 edges = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
                 filled = np.flatnonzero(np.diff(edges))
@@ -109,7 +109,7 @@ def remove_repeats(docs: DataFrame, size: int = 13, id_col: str = "doc_id", text
     rows without an id come last.
     """
     session, columns = docs.sparkSession, docs.columns
-    bits = max(4, (4 * int(session.conf.get("spark.sql.shuffle.partitions"))).bit_length())
+    bits = max(8, (4 * int(session.conf.get("spark.sql.shuffle.partitions"))).bit_length())
     keys = {"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)), "_key": F.xxhash64(text_col)}
     keyed = docs.withColumns(keys)
     narrow = keyed.select(F.col("_id").alias("doc_id"), F.col("_key").alias("text_key"), F.col(text_col).alias("text"))
