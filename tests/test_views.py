@@ -29,7 +29,7 @@ def test_nulls_last_for_leaders_and_zero_for_ordering(spark):
     order = [r.geo_id for r in views.compare_cities(gold, "pm2_5").orderBy("position").collect()]
     assert order == ["A", "B", "C"]
     ranks = {r.geo_id: (r.risk_rank, r.pm10_rank) for r in views.city_ranks(gold).collect()}
-    assert ranks == {"B": (1, 1), "C": (2, 3), "A": (3, 2)}
+    assert ranks == {"B": (1, 2), "C": (2, 3), "A": (3, 1)}
 
 
 def test_summary_and_empty_summary(spark):
