@@ -132,8 +132,8 @@ def read_records(index: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([d for d, _ in rows], pa.int64()), run.column("part"), run.column("first"), binary], ["doc_id", "part", "first", "ids"])
                 at = end
 
-    # One row per file: a running sum over them is small.
+    # One row per file, so no more than the shuffle has partitions: a running sum over them is small, and so is sending it.
     parts = index.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
     before = parts.select("part", (F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")).alias("before"))
     records = index.select("file", "offset", "size", "part", "first").mapInArrow(read, "doc_id long, part long, first long, ids binary")
-    return records.join(before, "part").select("doc_id", (F.col("before") + F.col("first")).alias("start"), (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    return records.join(F.broadcast(before), "part").select("doc_id", (F.col("before") + F.col("first")).alias("start"), (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
