@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airshed.llm.words import LOWER_CODES, Words, find_words, range_hashes, slices, sums_between
+from airshed.llm.words import LOWER_CODES, Words, find_words, mix, range_hashes, slices, sums_between
 
 #: Words are runs of letters here; all bytes from 0x80 on count as letters.
 NOT_LETTER = np.ones(256, bool)
@@ -91,24 +91,43 @@ def _summaries(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.stack([np.ones(len(counts)), np.log1p(np.maximum(total, 0)), total / np.maximum(counts, 1), highest], 1)
 
 
-def _word_labels(numbers: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Label words by the documents' labels: a word of a toxic document is toxic if one of its features is at least
-    12 times as frequent among toxic documents as among others, and stands in 5 or more of them (at least 1 in 100).
+def _first_copies(numbers: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Marks the first document of each group of near-copies with the same label.
 
-    Copies would make any of their words telling, so documents that agree in their smallest feature count as one.
+    Copies would make any of their words telling. Documents count as copies if they share one of eight smallest hashes
+    of three words in a row, directly or through others. Texts of fewer words stay.
     """
+    word = mix(numbers[:, 0].astype(np.uint64))
+    trio = mix(mix(word[:-2] ^ (word[1:-1] << np.uint64(1))) ^ (word[2:] << np.uint64(2)))
+    counts = np.diff(bounds)
+    long = np.flatnonzero(counts >= 3)
+    group = np.arange(len(toxic))
+    if not len(long):
+        return group == group
+    # Between two ranges of runs lie the runs that would reach into the next document: they are left out.
+    edges = np.stack([bounds[:-1][long], bounds[1:][long] - 2], 1).ravel()
+    keys = [np.minimum.reduceat(np.append(mix(trio ^ mix(np.array([seed], np.uint64))), np.uint64(2**64 - 1)), edges)[::2] for seed in range(1, 9)]
+    same = [np.unique(np.stack([k, toxic[long].astype(np.uint64)], 1), axis=0, return_inverse=True)[1].ravel() for k in keys]
+    while True:
+        before = group.copy()
+        for kind in same:
+            least = np.full(kind.max() + 1, len(toxic))
+            np.minimum.at(least, kind, group[long])
+            group[long] = least[kind]
+        if (group == before).all():
+            return group == np.arange(len(toxic))
+
+
+def _word_labels(numbers: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Label words by the documents' labels: a word of a toxic document is toxic if one of its features is at least
+    12 times as frequent among toxic documents as among others, and stands in 5 or more of them (at least 3 in 100)."""
     doc = np.repeat(np.arange(len(toxic)), np.diff(bounds))
-    least = np.zeros(len(toxic), np.int64)
-    filled = np.flatnonzero(np.diff(bounds))
-    least[filled] = np.minimum.reduceat(numbers[:, 0], bounds[filled])
-    kinds, kind = np.unique(least * 2 + toxic, return_inverse=True)
-    bad_kind = kinds % 2 == 1
     marked = np.zeros(len(doc), bool)
     for column in numbers.T:
-        pairs = np.unique(kind[doc] * WEIGHTS + column)
-        bad = np.bincount(pairs % WEIGHTS, bad_kind[pairs // WEIGHTS], WEIGHTS)
+        pairs = np.unique(doc * WEIGHTS + column)
+        bad = np.bincount(pairs % WEIGHTS, toxic[pairs // WEIGHTS], WEIGHTS)
         good = np.bincount(pairs % WEIGHTS, minlength=WEIGHTS) - bad
-        telling = (bad >= max(5, 0.01 * bad_kind.sum())) & ((bad + 0.5) / (bad_kind.sum() + 1) >= 12 * (good + 0.5) / ((~bad_kind).sum() + 1))
+        telling = (bad >= max(5, 0.03 * toxic.sum())) & ((bad + 0.5) / (toxic.sum() + 1) >= 12 * (good + 0.5) / ((~toxic).sum() + 1))
         telling[0] = False
         marked |= telling[column]
     return marked & toxic[doc]
@@ -117,7 +136,8 @@ def _word_labels(numbers: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) ->
 def fit(texts: list[str], toxic: np.ndarray, share: float | None = None, rounds: int = 30) -> Model:
     """Fit the field to word labels by gradient steps on its likelihood, then documents' scores to its marginals.
 
-    ``share`` is how many of all documents are toxic, where the given ones hold more or fewer.
+    ``share`` is how many of all documents are toxic, where the given ones hold more or fewer. Of near-copies, only
+    the first is learnt from.
     """
     toxic = np.asarray(toxic, bool)
     parts = []
@@ -128,7 +148,10 @@ def fit(texts: list[str], toxic: np.ndarray, share: float | None = None, rounds:
     if not parts or not sum(len(f) for f, _ in parts):
         return Model(weights, moves, document)
     numbers = np.concatenate([f for f, _ in parts])
-    bounds = np.concatenate([[0], np.cumsum(np.concatenate([c for _, c in parts]))])
+    counts = np.concatenate([c for _, c in parts])
+    first = _first_copies(numbers, np.concatenate([[0], np.cumsum(counts)]), toxic)
+    numbers, toxic = numbers[np.repeat(first, counts)], toxic[first]
+    bounds = np.concatenate([[0], np.cumsum(counts[first])])
     begins = np.zeros(len(numbers) + 1, bool)
     begins[bounds] = True
     begins = begins[:-1]
