@@ -24,6 +24,8 @@ from airshed.session import fresh_folder
 
 START, END = np.uint64(0x5bd1e9955bd1e995), np.uint64(0xc2b2ae3d27d4eb4f)
 CUT_BYTES = 4 << 20
+#: Leading bits that part the vocabulary. A fixed number, as every group of contexts sends a row to each of these groups.
+WORD_BITS = 8
 PAIR = np.dtype([("key", "<u8"), ("n", "<i8")])
 CONTEXT = np.dtype([("key", "<u8"), ("total", "<i8"), ("once", "<i8"), ("twice", "<i8"), ("more", "<i8")])
 WORD = np.dtype([("key", "<u8"), ("n", "<i8"), ("contexts", "<i8")])
@@ -70,7 +72,7 @@ def train(docs: DataFrame, text_col: str = "text") -> dict:
     """Count the texts and write the model; returns its totals, discounts and the files of each group."""
     spark = docs.sparkSession
     folder = urlparse(fresh_folder(spark, "bigrams")).path
-    bits = max(4, (2 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length())
+    bits = max(8, (2 * int(spark.conf.get("spark.sql.shuffle.partitions"))).bit_length())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,7 +96,7 @@ def train(docs: DataFrame, text_col: str = "text") -> dict:
         pairs["key"], pairs["n"] = _pair(before[often], tokens[often]), n[often]
         pairs.sort(order="key")
         words = _summed([tokens], n, np.ones(len(n), np.int64))
-        sent = pa.Table.from_batches([_blobs(bits, *words)])
+        sent = pa.Table.from_batches([_blobs(WORD_BITS, *words)])
         group = pa.array([table["bucket"][0].as_py()] * len(sent), pa.int64())
         files = [pa.array([f] * len(sent)) for f in (_write(folder, pairs), _write(folder, rows))]
         levels = pa.array([[int((n == k).sum()) for k in (1, 2, 3, 4)]] * len(sent), pa.list_(pa.int64()))
@@ -115,7 +117,7 @@ def train(docs: DataFrame, text_col: str = "text") -> dict:
     levels = np.array([r["levels"] for r in sources]).reshape(-1, 4).sum(0)
     totals = np.array([r["totals"] for r in groups]).reshape(-1, 7).sum(0)
     files = {"pairs": {r["source"]: r["pairs"] for r in sources}, "contexts": {r["source"]: r["contexts"] for r in sources}, "words": {r["bucket"]: r["words"] for r in groups}}
-    return {"bits": bits, "files": files, "distinct": int(totals[0]), "tokens": int(totals[1]), "links": int(totals[2]), "low": totals[3:7].tolist(), "pair_discounts": discounts(levels), "word_discounts": discounts(totals[3:7])}
+    return {"bits": {"pairs": bits, "contexts": bits, "words": WORD_BITS}, "files": files, "distinct": int(totals[0]), "tokens": int(totals[1]), "links": int(totals[2]), "low": totals[3:7].tolist(), "pair_discounts": discounts(levels), "word_discounts": discounts(totals[3:7])}
 
 
 def discounts(levels: np.ndarray) -> list[float]:
@@ -140,8 +142,9 @@ def _look_up(model: dict, kind: str, groups: np.ndarray, keys: np.ndarray) -> np
     """The stored rows of some keys (zeros for unknown ones); ``groups`` are the hashes whose leading bits name the file."""
     dtype = {"pairs": PAIR, "contexts": CONTEXT, "words": WORD}[kind]
     out = np.zeros(len(keys), dtype)
-    order = np.lexsort([keys, groups >> np.uint64(64 - model["bits"])])
-    where = (groups >> np.uint64(64 - model["bits"]))[order]
+    groups = groups >> np.uint64(64 - model["bits"][kind])
+    order = np.lexsort([keys, groups])
+    where = groups[order]
     edges = np.flatnonzero(np.concatenate([[True], where[1:] != where[:-1], [True]])) if len(where) else [0]
     for a, b in zip(edges[:-1], edges[1:]):
         name = model["files"][kind].get(int(where[a]))
