@@ -45,9 +45,9 @@ def _pair(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) ^ tokens)
 
 
-def _summed(keys: list[np.ndarray], *columns: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sum columns over equal keys; keys come out sorted."""
-    order = np.lexsort(keys[::-1])
+def _summed(keys: list[np.ndarray], *columns: np.ndarray, order: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    """Sum columns over equal keys; keys come out sorted, or in the given order, where only neighbours are summed."""
+    order = np.lexsort(keys[::-1]) if order is None else order
     ranked = [k[order] for k in keys]
     new = np.concatenate([[True], np.any([k[1:] != k[:-1] for k in ranked], axis=0)]) if len(order) else np.zeros(0, bool)
     first = np.flatnonzero(new)
@@ -78,7 +78,9 @@ def train(docs: DataFrame, text_col: str = "text") -> dict:
         for batch in batches:
             for texts in slices(batch.column(0), CUT_BYTES):
                 tokens, before, _ = _tokens(texts)
-                yield _blobs(bits, *_summed([before, tokens], np.ones(len(tokens), np.int64)))
+                # Half of each hash sorts faster than both; pairs that it leaves apart are summed by their group.
+                halves = (before & np.uint64(0xFFFFFFFF00000000)) | (_pair(before, tokens) >> np.uint64(32))
+                yield _blobs(bits, *_summed([before, tokens], np.ones(len(tokens), np.int64), order=np.argsort(halves)))
 
     def contexts(table: pa.Table) -> pa.Table:
         import os
@@ -142,8 +144,9 @@ def _look_up(model: dict, kind: str, groups: np.ndarray, keys: np.ndarray) -> np
     """The stored rows of some keys (zeros for unknown ones); ``groups`` are the hashes whose leading bits name the file."""
     dtype = {"pairs": PAIR, "contexts": CONTEXT, "words": WORD}[kind]
     out = np.zeros(len(keys), dtype)
-    groups = groups >> np.uint64(64 - model["bits"][kind])
-    order = np.lexsort([keys, groups])
+    bits = np.uint64(model["bits"][kind])
+    groups = groups >> (np.uint64(64) - bits)
+    order = np.argsort((groups << (np.uint64(64) - bits)) | (keys >> bits))
     where = groups[order]
     edges = np.flatnonzero(np.concatenate([[True], where[1:] != where[:-1], [True]])) if len(where) else [0]
     for a, b in zip(edges[:-1], edges[1:]):
