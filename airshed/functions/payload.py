@@ -25,12 +25,13 @@ def numeric_leaf(text: Column) -> Column:
 
 
 def is_valid_json(doc: Column) -> Column:
-    """True when the text parses as a JSON document.
+    """True when the whole text is one JSON document.
 
-    Objects are recognised by listing their top-level keys, which tokenises
-    the document without copying it; only other documents pay for a full parse.
+    Parsers stop at the end of the first value. As the only element of an
+    array, the document is valid only if nothing but white space follows it.
     """
-    return F.json_object_keys(doc).isNotNull() | F.get_json_object(doc, "$").isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
+    return F.coalesce(alone, F.lit(False))
 
 
 def with_payload(df: DataFrame, doc: str = "payload_json", name: str = "_p") -> DataFrame:
@@ -43,12 +44,12 @@ def with_payload(df: DataFrame, doc: str = "payload_json", name: str = "_p") ->
     """
     typed = df.withColumn("_typed", F.from_json(F.col(doc), schemas.PAYLOAD, _CORRUPT))
     clean = F.col("_typed._corrupt").isNull()
-    valid = clean | is_valid_json(F.col(doc))
+    valid = F.col(doc).isNull() | is_valid_json(F.col(doc))
     per_element = F.transform(
         F.from_json(F.col(doc), schemas.PAYLOAD_LIST_AS_TEXT)["list"],
         lambda e: F.from_json(e, schemas.PAYLOAD_ITEM),
     )
-    items = F.when(clean, F.col("_typed.list")).when(valid, per_element)
+    items = F.when(valid & clean, F.col("_typed.list")).when(valid, per_element)
     return typed.withColumn(name, F.struct(valid.alias("valid"), items.alias("list"))).drop("_typed")
 
 
@@ -56,8 +57,9 @@ def with_record_count(df: DataFrame, doc: str = "payload_json", name: str = "rec
     """Add ``name``: elements of the top-level ``list``; 0 when absent, null or empty; null for invalid JSON."""
     counted = df.withColumn("_counted", F.from_json(F.col(doc), _COUNT_SCHEMA, _CORRUPT))
     fallback = F.coalesce(F.json_array_length(F.get_json_object(F.col(doc), "$.list")), F.lit(0))
-    n = (F.when(F.col("_counted._corrupt").isNull(), F.coalesce(F.size("_counted.list"), F.lit(0)))
-         .when(is_valid_json(F.col(doc)), fallback))
+    valid = F.col(doc).isNull() | is_valid_json(F.col(doc))
+    n = (F.when(valid & F.col("_counted._corrupt").isNull(), F.coalesce(F.size("_counted.list"), F.lit(0)))
+         .when(valid, fallback))
     return counted.withColumn(name, n.cast("int")).drop("_counted")
 
 

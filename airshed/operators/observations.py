@@ -33,8 +33,9 @@ def _items(records: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 
 def _dt_seconds(item: Column) -> Column:
-    """``dt`` as whole epoch seconds, the fraction dropped toward zero; null when unusable."""
-    return numeric_leaf(item["dt"]).try_cast("long")
+    """``dt`` as whole epoch seconds, the fraction dropped toward zero; null when unusable or outside years 1 to 9999."""
+    seconds = numeric_leaf(item["dt"]).try_cast("long")
+    return F.when(seconds.between(-62_135_596_800, 253_402_300_799), seconds)
 
 
 def flatten_tagged(records: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from airshed import schemas
 from airshed.functions.timeutil import request_window, run_id_text
@@ -42,6 +43,10 @@ class Workspace:
     def cache(self) -> str:
         return f"{self.root}/geocoding_cache"
 
+    @property
+    def cache_versions(self) -> str:
+        return f"{self.root}/geocoding_cache_versions"
+
     @property
     def events(self) -> str:
         return f"{self.root}/run_events"
@@ -128,18 +133,31 @@ def ingest_landing(spark: SparkSession, tables: Tables, ws: Workspace, window: t
         winners = winners.join(existing.select(*ingest.WINDOW), ingest.WINDOW, "left_anti")
     fresh = ingest.stored_responses(landed, tables.city_registry, winners)
     fresh.write.mode("append").parquet(ws.raw)
-    ingest.ingest_quarantine(index).write.mode("append").parquet(f"{ws.quarantine}/ingest")
+    refused, aside = ingest.ingest_quarantine(index), f"{ws.quarantine}/ingest"
+    if path_exists(spark, aside):
+        refused = refused.join(spark.read.schema("envelope_id long").parquet(aside), "envelope_id", "left_anti")
+    refused.write.mode("append").parquet(aside)
     return spark.read.parquet(ws.raw)
 
 
+def current_cache(spark: SparkSession, ws: Workspace) -> DataFrame:
+    """The coordinate cache as the last refresh left it."""
+    if not path_exists(spark, ws.cache_versions):
+        return spark.read.schema(schemas.GEOCODE_CACHE).parquet(ws.cache)
+    layout = T.StructType([*schemas.GEOCODE_CACHE.fields, T.StructField("version", T.StringType())])
+    versions = spark.read.schema(layout).parquet(ws.cache_versions)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.filter(F.col("version") == F.lit(newest)).drop("version")
+
+
 def refresh_cache(spark: SparkSession, tables: Tables, ws: Workspace) -> DataFrame:
     """Give active cities coordinates, upserting reply coordinates into a new cache version."""
-    cache = spark.read.parquet(ws.cache)
+    cache = current_cache(spark, ws)
     refreshed_path = f"{ws.root}/coordinates_{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}"
     geocoding.refresh_geocodes(tables.city_registry, cache, tables.geocode_replies).write.parquet(refreshed_path)
     refreshed = spark.read.parquet(refreshed_path)
     updated = geocoding.refreshed_cache(tables.city_registry, cache, tables.geocode_replies)
-    updated.write.parquet(f"{ws.cache}_v{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}")
+    updated.write.parquet(f"{ws.cache_versions}/version=v{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}")
     refreshed.filter(F.col("source") == "missing").write.mode("overwrite").parquet(f"{ws.quarantine}/no_coordinates")
     return refreshed
 
@@ -185,7 +203,7 @@ def process_run(spark: SparkSession, tables: Tables, ws: Workspace, pipeline_run
     """One refresh for a created run: ledger, coordinates, responses, gold batch, publish, close.
 
     Returns the run's gold batch (21 columns). Any error marks the run failed
-    with the message and is raised again. Running the same run twice returns
+    with the message and the counts reached, and is raised again. Running the same run twice returns
     the same rows and leaves the same gold table.
     """
     runs = observations.run_windows(run_events(spark, tables, ws))
@@ -194,25 +212,26 @@ def process_run(spark: SparkSession, tables: Tables, ws: Workspace, pipeline_run
         raise ValueError(f"run {pipeline_run_id} has no create event")
     run_id = found["run_id"]
     window = (found["window_start_utc"], found["window_end_utc"])
-    seed_workspace(spark, tables, ws)
     append_event(spark, tables, ws, run_id=run_id, event_type="update", status="running")
+    reached: dict[str, int | None] = {}
     try:
+        seed_workspace(spark, tables, ws)
         refresh_cache(spark, tables, ws)
         stored = ingest_landing(spark, tables, ws, window)
+        pairs = batch_responses(stored, runs.filter(F.col("pipeline_run_id") == F.lit(pipeline_run_id)))
+        counts = pairs.agg(F.count_distinct("city_id").alias("c"), F.count(F.lit(1)).alias("r")).first()
+        reached = {"city_count": int(counts["c"]), "raw_response_count": int(counts["r"])}
         records = ingest.raw_records(stored, tables.city_registry)
         batch_path = f"{ws.root}/batches/pipeline_run_id={pipeline_run_id}"
         run_batch(records, runs, pipeline_run_id).write.mode("overwrite").parquet(batch_path)
         batch = spark.read.parquet(batch_path)
         publish(spark, batch, ws, ("table", "file"))
-        pairs = batch_responses(stored, runs.filter(F.col("pipeline_run_id") == F.lit(pipeline_run_id)))
-        counts = pairs.agg(F.count_distinct("city_id").alias("c"), F.count(F.lit(1)).alias("r")).first()
         append_event(spark, tables, ws, run_id=run_id, event_type="update", status="succeeded",
-                     city_count=int(counts["c"]), raw_response_count=int(counts["r"]),
-                     gold_row_count=int(batch.count()), finished_at=dt.datetime.now(dt.timezone.utc))
+                     **reached, gold_row_count=int(batch.count()), finished_at=dt.datetime.now(dt.timezone.utc))
         return batch
     except Exception as exc:
         append_event(spark, tables, ws, run_id=run_id, event_type="update", status="failed",
-                     error_message=str(exc), finished_at=dt.datetime.now(dt.timezone.utc))
+                     **{k: n or None for k, n in reached.items()}, error_message=str(exc), finished_at=dt.datetime.now(dt.timezone.utc))
         raise
 
 

@@ -28,7 +28,8 @@ from airshed.streaming import continuous
 
 
 def _lines(t: Tables) -> DataFrame:
-    return registry.city_lines(t.city_file_rows)
+    # Under its own columns: a declared schema would fill a missing required column with nulls.
+    return registry.city_lines(t.spark.read.parquet(f"{t.folder}/city_file_rows.parquet"))
 
 
 def _stored(t: Tables) -> DataFrame:
@@ -56,8 +57,17 @@ def _latest_run(t: Tables) -> Row:
     return row
 
 
-def _batch(t: Tables, run_id: int) -> DataFrame:
-    return observations.build_gold(_records(t), _runs(t).filter(F.col("pipeline_run_id") == F.lit(run_id)))
+def _stored_for(t: Tables, run: Row) -> DataFrame:
+    """Stored responses of one run's window. They are chosen per window, so other windows need not be read."""
+    landed = t.landed_responses.filter((F.col("request_start_utc") == F.lit(run["window_start_utc"]))
+                                       & (F.col("request_end_utc") == F.lit(run["window_end_utc"])))
+    return ingest.stored_responses(landed, t.city_registry)
+
+
+def _batch(t: Tables, run_id: int, keep_fetched_run: bool = False) -> DataFrame:
+    runs = _runs(t).filter(F.col("pipeline_run_id") == F.lit(run_id))
+    run = runs.first() or Row(window_start_utc=None, window_end_utc=None)
+    return observations.build_gold(ingest.raw_records(_stored_for(t, run), t.city_registry), runs, keep_fetched_run)
 
 
 def _write_read(spark: SparkSession, df: DataFrame, label: str) -> DataFrame:
@@ -211,9 +221,9 @@ def flatten_observations(spark: SparkSession, folder: str) -> DataFrame:
     """One row per reading of every stored response; elements without a usable time are written aside."""
     t = Tables(spark, folder)
     path = fresh_folder(spark, "flattened")
-    tagged = observations.flatten_tagged(_records(t))
-    tagged.withColumn("kept", F.col("reason").isNull()).write.partitionBy("kept").parquet(path)
-    return spark.read.parquet(path).filter(F.col("kept").cast("string") == "true").select(*observations.FLAT)
+    tagged = observations.flatten_tagged(_records(t)).withColumn("kept", F.col("reason").isNull())
+    tagged.write.partitionBy("kept").parquet(path)
+    return spark.read.schema(tagged.schema).parquet(path).filter("kept").select(*observations.FLAT)
 
 
 def quarantine_payloads(spark: SparkSession, folder: str) -> DataFrame:
@@ -261,9 +271,7 @@ def build_gold(spark: SparkSession, folder: str) -> DataFrame:
 def stamp_run(spark: SparkSession, folder: str) -> DataFrame:
     """Lineage of the latest run's batch: batch run, response and the run that fetched it."""
     t = Tables(spark, folder)
-    run = _latest_run(t)
-    runs = _runs(t).filter(F.col("pipeline_run_id") == F.lit(run["pipeline_run_id"]))
-    batch = observations.build_gold(_records(t), runs, keep_fetched_run=True)
+    batch = _batch(t, _latest_run(t)["pipeline_run_id"], keep_fetched_run=True)
     return batch.select("geo_id", "ts", "pipeline_run_id", "raw_response_id", "fetched_run_id")
 
 
@@ -360,7 +368,7 @@ def plan_requests(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     run = _latest_run(t)
     one = _runs(t).filter(F.col("pipeline_run_id") == F.lit(run["pipeline_run_id"]))
-    return ledger.plan_requests(t.city_registry, _stored(t), one)
+    return ledger.plan_requests(t.city_registry, _stored_for(t, run), one)
 
 
 def reuse_report(spark: SparkSession, folder: str) -> DataFrame:

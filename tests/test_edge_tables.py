@@ -8,7 +8,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from airshed.plans import queries
+from airshed.plans import jobs, queries
+from airshed.sources.tables import Tables
 
 RUN_QUERIES = ["stamp_run", "conform_gold", "export_parquet", "build_gold", "reuse_report", "run_metrics",
                "run_ledger"]
@@ -36,3 +37,42 @@ def test_other_jobs_still_run_without_runs(spark, no_runs, sf_tiny):
     assert {r.action for r in queries.plan_requests(spark, no_runs).collect()} == {"fetch"}
     kinds = {r.kind for r in queries.open_runs(spark, no_runs).collect()}
     assert kinds == {"orphan_update"}
+
+
+def _without_rows(source, name):
+    folder = tempfile.mkdtemp(prefix="empty-")
+    for file in os.listdir(source):
+        if file.endswith(".parquet"):
+            shutil.copyfile(os.path.join(source, file), os.path.join(folder, file))
+    pq.write_table(pq.read_table(os.path.join(source, f"{name}.parquet")).slice(0, 0), os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_gold_jobs_start_from_an_empty_gold_table(spark, sf_tiny):
+    folder = _without_rows(sf_tiny, "gold_store")
+    batch = queries.process_run(spark, folder).count()
+    assert batch > 0
+    upserted = queries.upsert_gold(spark, folder)
+    assert upserted.count() == upserted.select("gold_id").distinct().count() == batch
+    assert [r.rows for r in queries.publish_gold(spark, folder).collect()] == [batch] * 3
+    assert queries.incremental_refresh(spark, folder).count() >= batch
+
+
+def test_an_empty_landing_table_gives_no_readings(spark, sf_tiny):
+    assert queries.flatten_observations(spark, _without_rows(sf_tiny, "landed_responses")).count() == 0
+
+
+def test_a_cities_file_without_its_required_column_fails(spark, sf_tiny):
+    folder = tempfile.mkdtemp(prefix="no-city-")
+    pq.write_table(pq.read_table(os.path.join(sf_tiny, "city_file_rows.parquet")).drop_columns(["city"]), f"{folder}/city_file_rows.parquet")
+    with pytest.raises(ValueError, match="city"):
+        queries.read_city_csv(spark, folder)
+
+
+def test_a_second_refresh_finds_coordinates_in_the_cache(spark, sf_tiny):
+    tables, ws = Tables(spark, sf_tiny), jobs.Workspace(tempfile.mkdtemp(prefix="cache-") + "/ws")
+    jobs.seed_workspace(spark, tables, ws)
+    first = {r.city_id: r for r in jobs.refresh_cache(spark, tables, ws).collect()}
+    second = {r.city_id: r for r in jobs.refresh_cache(spark, tables, ws).collect()}
+    filled = [c for c, r in first.items() if r.source == "reply"]
+    assert filled and all((second[c].source, second[c].lat, second[c].lon) == ("cache", first[c].lat, first[c].lon) for c in filled)

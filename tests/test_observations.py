@@ -156,3 +156,12 @@ def test_split_series_windows_equal_one_window(spark):
     split = along_series(df, ["geo_id"], 23, {"s": lambda v: F.sum("pm2_5").over(v.rowsBetween(-23, 0)),
                                               "p": lambda v: F.lag("ts").over(v)}, chunk=100)
     assert sorted(whole.collect()) == sorted(split.collect())
+
+
+def test_text_after_a_document_and_times_out_of_range_are_refused(spark):
+    # Deliberately damaged documents, made up for this test.
+    docs = ['{"list": []}', '{"list": []} junk', '{"a": 1}}', '{"a": 1}, {"a": 2}', '', payload(item(99999999999999, 1)) + "\n"]
+    rows = spark.createDataFrame(list(enumerate(docs)), "envelope_id long, payload_json string")
+    reasons = {r.envelope_id: r.reason for r in obs.payload_quarantine(rows).collect()}
+    assert reasons == {1: "invalid_json", 2: "invalid_json", 3: "invalid_json", 4: "invalid_json", 5: "missing_dt"}
+    assert obs.flatten_observations(records(spark, list(enumerate(docs)))).count() == 0
