@@ -1,8 +1,7 @@
 """An interpolated modified Kneser-Ney bigram model, counted by Spark and read by workers as memory-mapped arrays.
 
 The model is a folder of sorted hash arrays on storage that all machines mount: for each group of hashes a file of
-word pairs, one of contexts and one of words. Pairs seen once are counted in all discounts and weights but aren't
-stored; their share of probability goes to the lower order, so each context's probabilities still add up to 1.
+repeated word pairs, one of pairs seen once, which need no count, one of contexts and one of words.
 """
 
 from __future__ import annotations
@@ -27,8 +26,10 @@ CUT_BYTES = 4 << 20
 #: Leading bits that part the vocabulary. A fixed number, as every group of contexts sends a row to each of these groups.
 WORD_BITS = 8
 PAIR = np.dtype([("key", "<u8"), ("n", "<i8")])
+ONCE = np.dtype([("key", "<u8")])
 CONTEXT = np.dtype([("key", "<u8"), ("total", "<i8"), ("once", "<i8"), ("twice", "<i8"), ("more", "<i8")])
 WORD = np.dtype([("key", "<u8"), ("n", "<i8"), ("contexts", "<i8")])
+KINDS = {"pairs": PAIR, "once": ONCE, "contexts": CONTEXT, "words": WORD}
 
 
 def _tokens(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -97,12 +98,13 @@ def train(docs: DataFrame, text_col: str = "text") -> dict:
         pairs = np.empty(int(often.sum()), PAIR)
         pairs["key"], pairs["n"] = _pair(before[often], tokens[often]), n[often]
         pairs.sort(order="key")
+        once = np.sort(_pair(before[~often], tokens[~often])).view(ONCE)
         words = _summed([tokens], n, np.ones(len(n), np.int64))
         sent = pa.Table.from_batches([_blobs(WORD_BITS, *words)])
         group = pa.array([table["bucket"][0].as_py()] * len(sent), pa.int64())
-        files = [pa.array([f] * len(sent)) for f in (_write(folder, pairs), _write(folder, rows))]
+        files = [pa.array([f] * len(sent)) for f in (_write(folder, pairs), _write(folder, once), _write(folder, rows))]
         levels = pa.array([[int((n == k).sum()) for k in (1, 2, 3, 4)]] * len(sent), pa.list_(pa.int64()))
-        return pa.table([group, *files, levels, *sent.columns], ["source", "pairs", "contexts", "levels", "bucket", "a", "b", "c"])
+        return pa.table([group, *files, levels, *sent.columns], ["source", "pairs", "once", "contexts", "levels", "bucket", "a", "b", "c"])
 
     def words(table: pa.Table) -> pa.Table:
         parts = [np.concatenate([values(x, kind) for x in table[c].to_pylist()]) for c, kind in (("a", np.uint64), ("b", np.int64), ("c", np.int64))]
@@ -112,14 +114,14 @@ def train(docs: DataFrame, text_col: str = "text") -> dict:
         return pa.table([table["bucket"][:1], pa.array([_write(folder, rows)]), pa.array([[len(rows), int(rows["n"].sum()), int(rows["contexts"].sum()), *seen]], pa.list_(pa.int64()))], ["bucket", "words", "totals"])
 
     counted = docs.select(text_col).mapInArrow(count, "bucket long, a binary, b binary, c binary").groupBy("bucket")
-    by_context = saved(counted.applyInArrow(contexts, "source long, pairs string, contexts string, levels array<long>, bucket long, a binary, b binary, c binary"), "contexts")
+    by_context = saved(counted.applyInArrow(contexts, "source long, pairs string, once string, contexts string, levels array<long>, bucket long, a binary, b binary, c binary"), "contexts")
     by_word = saved(by_context.groupBy("bucket").applyInArrow(words, "bucket long, words string, totals array<long>"), "words")
     # One row per group and file: as many as there are groups, however large the corpus.
-    sources, groups = by_context.select("source", "pairs", "contexts", "levels").distinct().collect(), by_word.collect()
+    sources, groups = by_context.select("source", "pairs", "once", "contexts", "levels").distinct().collect(), by_word.collect()
     levels = np.array([r["levels"] for r in sources]).reshape(-1, 4).sum(0)
     totals = np.array([r["totals"] for r in groups]).reshape(-1, 7).sum(0)
-    files = {"pairs": {r["source"]: r["pairs"] for r in sources}, "contexts": {r["source"]: r["contexts"] for r in sources}, "words": {r["bucket"]: r["words"] for r in groups}}
-    return {"bits": {"pairs": bits, "contexts": bits, "words": WORD_BITS}, "files": files, "distinct": int(totals[0]), "tokens": int(totals[1]), "links": int(totals[2]), "low": totals[3:7].tolist(), "pair_discounts": discounts(levels), "word_discounts": discounts(totals[3:7])}
+    files = {**{kind: {r["source"]: r[kind] for r in sources} for kind in ("pairs", "once", "contexts")}, "words": {r["bucket"]: r["words"] for r in groups}}
+    return {"bits": {"pairs": bits, "once": bits, "contexts": bits, "words": WORD_BITS}, "files": files, "distinct": int(totals[0]), "tokens": int(totals[1]), "links": int(totals[2]), "low": totals[3:7].tolist(), "pair_discounts": discounts(levels), "word_discounts": discounts(totals[3:7])}
 
 
 def discounts(levels: np.ndarray) -> list[float]:
@@ -134,7 +136,7 @@ def discounts(levels: np.ndarray) -> list[float]:
 
 @lru_cache(maxsize=4096)
 def _mapped(name: str, kind: str) -> np.ndarray:
-    dtype = {"pairs": PAIR, "contexts": CONTEXT, "words": WORD}[kind]
+    dtype = KINDS[kind]
     import os
 
     return np.memmap(name, dtype, "r") if os.path.getsize(name) else np.zeros(0, dtype)
@@ -142,7 +144,7 @@ def _mapped(name: str, kind: str) -> np.ndarray:
 
 def _look_up(model: dict, kind: str, groups: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The stored rows of some keys (zeros for unknown ones); ``groups`` are the hashes whose leading bits name the file."""
-    dtype = {"pairs": PAIR, "contexts": CONTEXT, "words": WORD}[kind]
+    dtype = KINDS[kind]
     out = np.zeros(len(keys), dtype)
     bits = np.uint64(model["bits"][kind])
     groups = groups >> (np.uint64(64) - bits)
@@ -168,9 +170,10 @@ def log_probabilities(model: dict, tokens: np.ndarray, before: np.ndarray) -> tu
     lower = (np.maximum(word["contexts"] - low[np.minimum(word["contexts"], 3)], 0) / links + spare / (model["distinct"] + 1))[which]
     ahead, of = np.unique(before, return_inverse=True)
     context = _look_up(model, "contexts", ahead, ahead)[of]
-    pairs = _look_up(model, "pairs", before, _pair(before, tokens))["n"]
+    keys = _pair(before, tokens)
+    pairs = _look_up(model, "pairs", before, keys)["n"] + (_look_up(model, "once", before, keys)["key"] == keys)
     total = np.maximum(context["total"], 1)
-    rest = np.where(context["total"] > 0, (context["once"] + high[2] * context["twice"] + high[3] * context["more"]) / total, 1.0)
+    rest = np.where(context["total"] > 0, (high[1] * context["once"] + high[2] * context["twice"] + high[3] * context["more"]) / total, 1.0)
     return np.log10(np.maximum(pairs - high[np.minimum(pairs, 3)], 0) / total + rest * lower), word["n"][which]
 
 

@@ -180,6 +180,32 @@ def test_model_probabilities_add_up_to_one(docs):
         assert len(vocabulary) == model["distinct"] + 1 and (10**logs).sum() == pytest.approx(1)
 
 
+def test_model_probabilities_equal_plain_counts(spark):
+    texts = ["a b c a b d", "a c b", "c a b a d d", "e a b"]
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    lines = [["<s>", *t.split(), "</s>"] for t in texts]
+    pairs = collections.Counter(p for line in lines for p in zip(line, line[1:]))
+    words = {w for _, w in pairs}
+
+    def discount(kind, n):
+        return model[kind][min(n, 3)]
+
+    def expected(before, word):
+        ending = collections.Counter(w for _, w in pairs)
+        spare = sum(discount("word_discounts", n) for n in ending.values()) / len(pairs)
+        lower = max(ending[word] - discount("word_discounts", ending[word]), 0) / len(pairs) + spare / (len(words) + 1)
+        after = [n for (b, _), n in pairs.items() if b == before]
+        rest = sum(discount("pair_discounts", n) for n in after) / sum(after)
+        n = pairs[before, word]
+        return max(n - discount("pair_discounts", n), 0) / sum(after) + rest * lower
+
+    for line in (*lines, ["<s>", "d", "a", "c", "e", "</s>"]):
+        for part in language_model.slices(pa.array([" ".join(line[1:-1])])):
+            tokens, before, _ = language_model._tokens(part)
+            logs, _ = language_model.log_probabilities(model, tokens, before)
+            assert 10**logs == pytest.approx([expected(b, w) for b, w in zip(line, line[1:])])
+
+
 def test_toxicity_on_held_out_texts():
     def text(bad):
         return " ".join(_random.choices(_vocabulary, k=60) + ["vilething", "nastyword"] * int(bad))
