@@ -44,11 +44,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """Pairs of a document and a benchmark item of which it holds a passage of ``WINDOW`` words or more.
 
     Numbers, names and units become typed placeholders on both sides, and windows of the resulting templates are
-    joined by hash. A match counts only if the item's values map one to one to the document's over the whole
-    pair, so a text that merely has the same form isn't taken for the item.
+    joined by hash. Matches at one distance between document and item are one occurrence. It counts only if the item's
+    values map one to one to the document's over all of it, so a text that merely has the same form isn't taken for the
+    item; other occurrences in the same document don't matter.
 
     Returns ``doc_id, text_key`` (a hash that tells rows of one id apart), ``item_id``, ``n_windows`` (different
-    windows of the item found) and ``changed`` (some value differs). Items of fewer than ``WINDOW`` words, null and
+    windows of the item found) and ``changed`` (some value differs in the longest occurrence). Items of fewer than ``WINDOW`` words, null and
     empty texts match nothing; repeated rows give one pair.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
@@ -67,13 +68,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     def values(place: Column) -> Column:
         return F.transform(F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda k: F.struct(
-            place["item_at"].alias("item_at"), F.get("tokens", place["item_at"] + k).alias("theirs"), F.get("doc_tokens", place["doc_at"] + k).alias("ours")))
+            (place["doc_at"] - place["item_at"]).alias("shift"), place["item_at"].alias("item_at"), F.get("tokens", place["item_at"] + k).alias("theirs"), F.get("doc_tokens", place["doc_at"] + k).alias("ours")))
 
     pair = ["doc_id", "text_key", "item_id"]
     aligned = matched.select(*pair, F.explode("places").alias("place"), "tokens", "doc_tokens").select(*pair, F.explode(values(F.col("place"))).alias("at")).select(*pair, "at.*")
     aligned = aligned.withColumn("slot", _slot(F.col("theirs")).isNotNull())
     theirs, ours = F.when(F.col("slot"), F.col("theirs")), F.when(F.col("slot"), F.col("ours"))
-    judged = aligned.groupBy(pair).agg(
-        F.count_distinct("item_at").alias("n_windows"), F.size(F.collect_set(theirs)).alias("theirs"), F.size(F.collect_set(ours)).alias("ours"),
+    judged = aligned.groupBy(*pair, "shift").agg(
+        F.collect_set("item_at").alias("windows"), F.size(F.collect_set(theirs)).alias("theirs"), F.size(F.collect_set(ours)).alias("ours"),
         F.size(F.collect_set(F.when(F.col("slot"), F.struct("theirs", "ours")))).alias("both"), F.max(F.col("slot") & (F.col("theirs") != F.col("ours"))).alias("changed"))
-    return judged.where("theirs = both and ours = both").select(*pair, "n_windows", "changed")
+    return judged.where("theirs = both and ours = both").groupBy(pair).agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).cast("long").alias("n_windows"),
+        F.max_by("changed", F.struct(F.size("windows"), ~F.col("changed"))).alias("changed"))

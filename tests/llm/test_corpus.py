@@ -158,6 +158,16 @@ def test_leaks_with_other_names_and_numbers(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, False), (2, 1, True)}
 
 
+def test_leaks_beside_variants_of_the_same_template(spark):
+    first = "If Tom has 3 apples and then Anna gives 5 more apples, how many apples does Tom have now?"
+    second = first.replace("Tom", "Bob").replace("3", "7").replace("Anna", "Tom")
+    mixed = first.replace("Tom have", "Zoe have")
+    benchmark = spark.createDataFrame([(1, first), (2, second)], "item_id long, text string")
+    rows = [(1, f"{first} {second}"), (2, f"{mixed} {first}"), (3, mixed)]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, False), (1, 2, False), (2, 1, False), (2, 2, True)}
+
+
 def test_quality_counts(docs):
     for r in filter_quality(docs).collect():
         text = TEXTS[r.doc_id] or ""
