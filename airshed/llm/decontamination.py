@@ -11,30 +11,45 @@ WINDOW = 10
 #: Benchmark windows up to this number (some 30 bytes each) are sent to all tasks; more are joined by a shuffle.
 MOST_SENT = 1_000_000
 UNITS = "mm cm dm km kg mg ml kb mb gb tb ms kmh mph kwh usd eur gbp chf percent meters metres kilometers kilometres grams kilograms liters litres miles inches feet pounds ounces hours minutes seconds".split()
-#: Stands before a capitalised word inside a sentence.
-NAME = "⟦"
+#: Words that often begin a sentence and are no names.
+OPENERS = "a after all an and are as at but by did do does each every find for from he her his how i if in is it its let no not of on one or she so some that the their then there these they this those to we what when where which who why with you your".split()
+#: Stand before a capitalised word inside a sentence, and before one that may begin a sentence, line or quotation.
+NAME, OPENING = "⟦", "⟧"
 
 
 def _tokens(text: Column) -> Column:
-    """Lower-case words and numbers in order; names are marked."""
-    named = F.lower(F.regexp_replace(text, r"(?<=[\p{L}\p{N},;:] )(?=\p{Lu}\p{Ll})", NAME))
-    return F.regexp_extract_all(named, F.lit(rf"{NAME}?\p{{L}}+|[0-9]+(?:[.,][0-9]+)*"), F.lit(0))
+    """Lower-case words and numbers in order; capitalised words are marked."""
+    capitals = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<!\p{L})", OPENING)
+    named = F.lower(F.regexp_replace(capitals, rf"{OPENING}(?<=[\p{{L}}\p{{N}},;:] {OPENING})", NAME))
+    return F.regexp_extract_all(named, F.lit(rf"[{NAME}{OPENING}]?\p{{L}}+|[0-9]+(?:[.,][0-9]+)*"), F.lit(0))
 
 
-def _slot(token: Column) -> Column:
-    """The type of placeholder that a token fills, or null for an ordinary word."""
-    name = (token > NAME) & (token < chr(ord(NAME) + 1))
-    return F.when(name, "<name>").when((token >= "0") & (token < ":"), "<number>").when(token.isin(UNITS), "<unit>")
+def _plain(token: Column) -> Column:
+    return F.when(token >= NAME, F.translate(token, NAME + OPENING, "")).otherwise(token)
+
+
+def _slot(token: Column, openings: bool) -> Column:
+    """The type of placeholder that a token fills, or null for an ordinary word; with ``openings``, names may begin sentences."""
+    ordinary = (token >= OPENING) & (token.isin([OPENING + w for w in OPENERS]) if openings else F.lit(True)) & token.startswith(OPENING)
+    name = (token >= NAME) & (token < chr(ord(OPENING) + 1)) & ~ordinary
+    return F.when(name, "<name>").when((token >= "0") & (token < ":"), "<number>").when(_plain(token).isin(UNITS), "<unit>")
 
 
 def _templates(rows: DataFrame) -> DataFrame:
-    """Add ``tokens`` and ``windows``, a hash of each run of ``WINDOW`` template tokens in order; shorter texts have none."""
+    """Add ``tokens`` and ``windows``: for each run of ``WINDOW`` tokens in order, its three hashes. Shorter texts have none.
+
+    A run is hashed as it stands in lower case, and as a template in which words that begin sentences are taken for
+    ordinary ones, and for names.
+    """
     rows = rows.withColumn("tokens", _tokens(F.col("text")))
-    codes = F.transform("tokens", lambda t: F.xxhash64(F.coalesce(_slot(t), t)))
+    codes = F.array(
+        F.transform("tokens", lambda t: F.xxhash64(_plain(t))),
+        F.transform("tokens", lambda t: F.xxhash64(F.coalesce(_slot(t, False), _plain(t)))),
+        F.transform("tokens", lambda t: F.xxhash64(F.coalesce(_slot(t, True), _plain(t)))))
 
     def runs(codes: Column) -> Column:
-        starts = F.when(F.size(codes) >= WINDOW, F.sequence(F.lit(0), F.size(codes) - WINDOW))
-        return F.transform(starts, lambda i: F.xxhash64(*(F.get(codes, i + k) for k in range(WINDOW))))
+        starts = F.when(F.size(codes[0]) >= WINDOW, F.sequence(F.lit(1), F.size(codes[0]) - WINDOW + 1))
+        return F.transform(starts, lambda i: F.array(*(F.xxhash64(F.slice(codes[k], i, WINDOW)) for k in range(3))))
 
     # As the variable of an outer function, the codes are computed once per text and not once per window.
     return rows.withColumn("windows", F.get(F.transform(F.array(codes), runs), F.lit(0)))
@@ -44,7 +59,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """Pairs of a document and a benchmark item of which it holds a passage of ``WINDOW`` words or more.
 
     Numbers, names and units become typed placeholders on both sides, and windows of the resulting templates are
-    joined by hash. Matches at one distance between document and item are one occurrence. It counts only if the item's
+    joined by hash, as are the same windows in lower case without placeholders, so exact copies match in any case. Matches at one distance between document and item are one occurrence. It counts only if the item's
     values map one to one to the document's over all of it, so a text that merely has the same form isn't taken for the
     item; other occurrences in the same document don't matter.
 
@@ -54,11 +69,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     items = saved(_templates(benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))).select("item_id", "tokens", "windows").distinct(), "items")
-    wanted = items.select("item_id", F.posexplode("windows").alias("item_at", "window"))
+    wanted = items.select("item_id", F.posexplode("windows").alias("item_at", "hashes")).select("item_id", "item_at", F.explode("hashes").alias("window")).distinct()
     keys = wanted.select("window").distinct()
     keys = F.broadcast(keys) if keys.count() <= MOST_SENT else keys
 
-    found = _templates(texts).select("doc_id", "text_key", F.posexplode("windows").alias("doc_at", "window")).join(keys, "window")
+    found = _templates(texts).select("doc_id", "text_key", F.posexplode("windows").alias("doc_at", "hashes"))
+    found = found.select("doc_id", "text_key", "doc_at", F.explode("hashes").alias("window")).join(keys, "window")
     found = saved(found.distinct(), "matches")
     places = found.join(wanted, "window").groupBy("doc_id", "text_key", "item_id").agg(F.collect_set(F.struct("doc_at", "item_at")).alias("places"))
     places = places.withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"})
@@ -72,7 +88,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     pair = ["doc_id", "text_key", "item_id"]
     aligned = matched.select(*pair, F.explode("places").alias("place"), "tokens", "doc_tokens").select(*pair, F.explode(values(F.col("place"))).alias("at")).select(*pair, "at.*")
-    aligned = aligned.withColumn("slot", _slot(F.col("theirs")).isNotNull())
+    aligned = aligned.withColumn("slot", _slot(F.col("theirs"), True).isNotNull() | (_plain(F.col("theirs")) != _plain(F.col("ours"))))
+    aligned = aligned.withColumns({side: _plain(F.col(side)) for side in ("theirs", "ours")})
     theirs, ours = F.when(F.col("slot"), F.col("theirs")), F.when(F.col("slot"), F.col("ours"))
     judged = aligned.groupBy(*pair, "shift").agg(
         F.collect_set("item_at").alias("windows"), F.size(F.collect_set(theirs)).alias("theirs"), F.size(F.collect_set(ours)).alias("ours"),

@@ -168,6 +168,16 @@ def test_leaks_beside_variants_of_the_same_template(spark):
     assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, False), (1, 2, False), (2, 1, False), (2, 2, True)}
 
 
+def test_leaks_with_names_at_sentence_starts_and_in_any_case(spark):
+    item = "Tom has 3 apples in a bag. Anna gives him 5 more apples. Tom eats 2 of them. How many are left?"
+    inner = "In the morning the teacher asks Maria and Peter to count all red and green chairs."
+    other = item.replace("Tom", "Bob").replace("Anna", "Zoe")
+    benchmark = spark.createDataFrame([(1, item), (2, inner)], "item_id long, text string")
+    rows = [(1, other), (2, item.lower()), (3, inner.lower()), (4, inner.upper()), (5, other.replace("Bob eats", "Max eats")), (6, "So " + other.replace(". ", ".\n"))]
+    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, True), (2, 1, False), (3, 2, False), (4, 2, False), (6, 1, True)}
+
+
 def test_quality_counts(docs):
     for r in filter_quality(docs).collect():
         text = TEXTS[r.doc_id] or ""
