@@ -92,30 +92,32 @@ def _summaries(marginals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _first_copies(numbers: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Marks the first document of each group of near-copies with the same label.
+    """Marks the documents that are no near-copies of an earlier marked one with the same label.
 
-    Copies would make any of their words telling. Documents count as copies if they share one of eight smallest hashes
-    of three words in a row, directly or through others. Texts of fewer words stay.
+    Copies would make any of their words telling. Two documents count as near-copies if they share at least half of all
+    the different runs of three words that either has. Texts of fewer words stay.
     """
     word = mix(numbers[:, 0].astype(np.uint64))
     trio = mix(mix(word[:-2] ^ (word[1:-1] << np.uint64(1))) ^ (word[2:] << np.uint64(2)))
-    counts = np.diff(bounds)
-    long = np.flatnonzero(counts >= 3)
-    group = np.arange(len(toxic))
-    if not len(long):
-        return group == group
-    # Between two ranges of runs lie the runs that would reach into the next document: they are left out.
-    edges = np.stack([bounds[:-1][long], bounds[1:][long] - 2], 1).ravel()
-    keys = [np.minimum.reduceat(np.append(mix(trio ^ mix(np.array([seed], np.uint64))), np.uint64(2**64 - 1)), edges)[::2] for seed in range(1, 9)]
-    same = [np.unique(np.stack([k, toxic[long].astype(np.uint64)], 1), axis=0, return_inverse=True)[1].ravel() for k in keys]
-    while True:
-        before = group.copy()
-        for kind in same:
-            least = np.full(kind.max() + 1, len(toxic))
-            np.minimum.at(least, kind, group[long])
-            group[long] = least[kind]
-        if (group == before).all():
-            return group == np.arange(len(toxic))
+    doc = np.repeat(np.arange(len(toxic)), np.diff(bounds))
+    within = doc[:-2] == doc[2:]
+    doc, trio = doc[:-2][within], trio[within]
+    # Labels are kept apart by their own runs.
+    kinds = np.unique(trio ^ toxic[doc].astype(np.uint64), return_inverse=True)[1].ravel()
+    pairs = np.unique(kinds * len(toxic) + doc)
+    kinds, holders = pairs // len(toxic), pairs % len(toxic)
+    starts = np.searchsorted(kinds, np.arange(kinds[-1] + 2 if len(kinds) else 1))
+    sizes = np.bincount(holders, minlength=len(toxic))
+    own = np.split(kinds[np.argsort(holders, kind="stable")], np.cumsum(sizes)[:-1])
+    first = np.ones(len(toxic), bool)
+    for d in np.flatnonzero(sizes):
+        if first[d]:
+            lengths = starts[own[d] + 1] - starts[own[d]]
+            places = np.arange(lengths.sum()) + np.repeat(starts[own[d]] - (np.cumsum(lengths) - lengths), lengths)
+            shared = np.bincount(holders[places], minlength=len(toxic))
+            alike = (shared > 0) & (2 * shared >= sizes + sizes[d] - shared)
+            first[d + 1 :] &= ~alike[d + 1 :]
+    return first
 
 
 def _word_labels(numbers: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:

@@ -241,6 +241,16 @@ def test_toxicity_on_held_out_texts():
             assert not bad or (p[-2:] > 0.5).all()
 
 
+def test_only_near_copies_are_left_out_of_the_fit():
+    texts = [" ".join(_random.choices(_vocabulary, k=40)) + " all rights are reserved by the authors" for _ in range(200)]
+    texts += [_edited(texts[0], 3), texts[1], texts[2], "a b", "a b", ""]
+    labels = np.arange(len(texts)) == 202  # a copy with another label
+    parts = [(part, toxicity.find_words(part, toxicity.NOT_LETTER)) for part in toxicity.slices(pa.array(texts))]
+    numbers = np.concatenate([toxicity.features(part.data, words) for part, words in parts])
+    bounds = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(words.bounds) for _, words in parts]))])
+    assert np.flatnonzero(~toxicity._first_copies(numbers, bounds, labels)).tolist() == [200, 201]
+
+
 def test_empty_tables(docs, spark, tokenizer_file):
     none = docs.limit(0)
     for result in (near_duplicates(none), remove_repeats(none), shard_documents(none), filter_quality(none), tokens.token_counts(none, tokenizer_file),
