@@ -36,7 +36,7 @@ def identity_join(left: DataFrame, right: DataFrame, how: str, cols: Sequence[st
     return left.join(right, cond, how)
 
 
-def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position", kind: str = "int") -> DataFrame:
     """Number rows 1..N in ``order`` (which must be a total order) without a single-task sort.
 
     Rows are range-partitioned on the order, numbered inside each range, and
@@ -55,7 +55,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
                    F.lit(0)).alias("_offset"),
     )
     return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_local")).cast("int"))
+            .withColumn(name, (F.col("_offset") + F.col("_local")).cast(kind))
             .drop("_part", "_local", "_offset"))
 
 
