@@ -11,9 +11,11 @@ from airshed.llm.decontamination import find_leaks
 from airshed.llm.language_model import score_texts, train
 from airshed.llm.near_duplicates import near_duplicates
 from airshed.llm.packing import pack_documents
+from airshed.llm.personal_data import find_personal_data
 from airshed.llm.quality import filter_quality
 from airshed.llm.records import read_records, write_records
 from airshed.llm.repeats import remove_repeats
+from airshed.llm.resampling import resample
 from airshed.llm.sharding import shard_documents
 from airshed.llm.tokens import token_counts
 from airshed.llm.toxicity import fit_on, score_toxicity
@@ -90,3 +92,24 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     scores = score_texts(docs, train(docs.where(_part(7) != 2)))
     return scores.select("doc_id", (_part(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def target_resampling(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of all documents of 20 words or more, preferring those that resemble the benchmark texts."""
+    drawn = resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=25)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """List the personal data in every document, and count and digest addresses, cards and international phone numbers."""
+    docs = find_personal_data(_table(spark, folder, "documents").select("doc_id", "text"), into="found")
+    plain = ("email", "ip", "card", "phone")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+    def of(*kinds: str) -> Column:
+        return F.filter("found", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in plain]
+    return docs.select("doc_id", *counts, F.sha2(listed(of(*plain)), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
