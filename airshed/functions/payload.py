@@ -16,6 +16,7 @@ from airshed import schemas
 # fraction, and an optional exponent.
 _NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 _CORRUPT = {"columnNameOfCorruptRecord": "_corrupt"}
+_STRICT = {**_CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _COUNT_SCHEMA = "struct<list: array<struct<dt: string>>, _corrupt: string>"
 
 
@@ -25,13 +26,14 @@ def numeric_leaf(text: Column) -> Column:
 
 
 def is_valid_json(doc: Column) -> Column:
-    """True when the whole text is one JSON document.
+    """True when the whole text is one JSON document; single quotes and ``NaN`` are not JSON.
 
-    Parsers stop at the end of the first value. As the only element of an
-    array, the document is valid only if nothing but white space follows it.
+    Parsers stop at the end of the first value, so the text is read as an array's only element and as an object's only
+    field: what follows a document can close one of them, but not both. The field is skipped, not kept.
     """
     alone = F.json_array_length(F.concat(F.lit("["), doc, F.lit("]"))) == 1
-    return F.coalesce(alone, F.lit(False))
+    field = F.from_json(F.concat(F.lit('{"document":'), doc, F.lit("}")), "_other string, _corrupt string", _STRICT)
+    return F.coalesce(alone & field["_corrupt"].isNull(), F.lit(False))
 
 
 def with_payload(df: DataFrame, doc: str = "payload_json", name: str = "_p") -> DataFrame:

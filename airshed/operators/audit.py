@@ -99,7 +99,9 @@ def cascade_delete(t: Stored, cities: DataFrame, runs: DataFrame) -> tuple[Store
 
     registry = t.registry.join(c, "city_id", "left_anti")
     cache = t.cache.join(c, "city_id", "left_anti")
-    events = t.events.join(r, "pipeline_run_id", "left_anti").join(run_ids, "run_id", "left_anti")
+    # Updates name no run but share its run id; so may another run's create event, which stays.
+    others = t.events.join(r, "pipeline_run_id", "left_anti").join(run_ids.withColumn("_gone", F.lit(True)), "run_id", "left")
+    events = others.where(F.col("_gone").isNull() | (F.col("event_type") != "update")).select(*t.events.columns)
     landed = t.landed.join(c, "city_id", "left_anti").join(r, "pipeline_run_id", "left_anti")
     gone_envelopes = (t.landed.select("envelope_id").distinct()
                       .join(landed.select("envelope_id"), "envelope_id", "left_anti")

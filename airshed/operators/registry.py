@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,19 +79,22 @@ def new_identities(lines: DataFrame, registry: DataFrame) -> DataFrame:
     return identity_join(identities.alias("f"), registry.select(*IDENTITY).alias("r"), "left_anti")
 
 
-def seed_cities(lines: DataFrame, registry: DataFrame) -> DataFrame:
-    """The registry after seeding: existing rows unchanged plus unseen identities as active cities.
+def seed_cities(lines: DataFrame, registry: DataFrame, as_of: Column | None = None) -> DataFrame:
+    """The whole registry after seeding: existing rows unchanged plus unseen identities as active cities.
 
-    New ids continue after the largest existing id, in first-line order.
+    New ids continue after the largest existing id, in first-line order. New rows are created and updated ``as_of``, now by
+    default, where the registry keeps these times.
     """
+    stamp = F.current_timestamp() if as_of is None else as_of
     fresh = new_identities(lines, registry)
     top = registry.agg(F.coalesce(F.max("city_id"), F.lit(0)).alias("_top"))
     numbered = global_positions(fresh, [F.col("first_line").asc()], "_seq")
     added = numbered.crossJoin(top).select(
         (F.col("_top") + F.col("_seq")).cast("long").alias("city_id"), *IDENTITY,
-        F.lit(True).alias("is_active"),
+        F.lit(True).alias("is_active"), stamp.alias("created_at"), stamp.alias("updated_at"),
     )
-    return registry.select("city_id", *IDENTITY, "is_active").unionByName(added)
+    stored = [c for c in added.columns if c in registry.columns]
+    return registry.select(*stored).unionByName(added.select(*stored))
 
 
 def active_cities(registry: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,14 +50,15 @@ def records(spark: SparkSession, rows: list[tuple]) -> DataFrame:
 
 
 def gold_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
-    """Gold-store rows from partial dicts; unspecified columns are null, ids are filled in."""
+    """Gold-store rows from partial dicts; unspecified columns are null, ids are filled in, whole numbers fit any column."""
     base = {f.name: None for f in schemas.GOLD_STORE.fields}
+    decimals = {f.name for f in schemas.GOLD_STORE.fields if f.dataType.typeName() == "decimal"}
     full = []
     for i, r in enumerate(rows, start=1):
         row = dict(base)
         row.update(gold_id=i, pipeline_run_id=1, city_id=7, city="Test City", country_code="TC",
                    aqi_category="Unknown", created_at=at(0), updated_at=at(0))
-        row.update(r)
+        row.update({c: Decimal(v) if c in decimals and isinstance(v, int) else v for c, v in r.items()})
         full.append(row)
     return spark.createDataFrame(full, schemas.GOLD_STORE)
 
