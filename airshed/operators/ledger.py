@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.timeutil import hours_between, utc_wall_clock
+from airshed.functions.timeutil import hours_between, request_window, utc_wall_clock
 from airshed.operators.common import first_by
 from airshed.operators.ingest import WINDOW
 from airshed.operators.registry import active_cities
@@ -50,6 +50,15 @@ def run_ledger(events: DataFrame) -> DataFrame:
     )
 
 
+def request_windows(events: DataFrame) -> DataFrame:
+    """Per run of the ledger the start that follows from its end and history hours (72 if unset), and whether the
+    stored start equals it; false where either is missing."""
+    expected, end = request_window(F.col("window_end_utc"), F.coalesce("history_hours", F.lit(72)))
+    return run_ledger(events).select(
+        "run_id", "pipeline_run_id", "window_start_utc", end.alias("window_end_utc"), expected.alias("expected_start_utc"),
+        F.coalesce(F.col("window_start_utc") == expected, F.lit(False)).alias("window_ok"))
+
+
 def open_runs(events: DataFrame, as_of: Column) -> DataFrame:
     """Runs still running, with whole hours open, and run ids that only have updates."""
     ledger = run_ledger(events)

@@ -112,6 +112,17 @@ def incremental_refresh(gold: DataFrame, batches: DataFrame, runs: DataFrame, as
     return merged
 
 
+def pm25_history(gold: DataFrame, records: DataFrame) -> DataFrame:
+    """Only ``geo_id, ts, pm2_5`` of what :func:`rebuild_rolling_history` would store: every stored reading, and stored
+    gold where there is none. One aggregation over narrow rows."""
+    from airshed.operators.observations import flatten_observations
+
+    readings = flatten_observations(records).select(*KEY, "raw_response_id", "pos", stored_decimal("pm2_5").alias("pm2_5"))
+    stored = gold.select(*KEY, F.lit(None).cast("long").alias("raw_response_id"), F.lit(None).cast("int").alias("pos"), "pm2_5")
+    # Nulls come first, so any reading outranks the gold row.
+    return last_by(readings.unionByName(stored), KEY, ["raw_response_id", "pos"], ["pm2_5"])
+
+
 def rebuild_rolling_history(gold: DataFrame, records: DataFrame, as_of: Column) -> DataFrame:
     """Stored gold merged with every stored reading, means recomputed over the merged history.
 

@@ -129,6 +129,21 @@ def city_ranks(gold: DataFrame) -> DataFrame:
     return by_risk.join(by_pm10, "geo_id").select("geo_id", "risk_rank", "pm10_rank")
 
 
+def risk_movers(gold: DataFrame, hours: int = 24) -> DataFrame:
+    """Every location's latest risk score beside that of exactly ``hours`` earlier, largest rises first.
+
+    A missing hour gives null, never a neighbour's score, and a null score is no 0; null changes come last. If a
+    location's earlier hour is stored twice, the row with the highest id counts.
+    """
+    latest = latest_by_city(gold).select(*TIE_BREAK, "ts", "risk_score")
+    wanted = latest.select("geo_id", (F.col("ts") - F.make_dt_interval(F.lit(0), F.lit(hours))).alias("ts"))
+    earlier = (gold.select("geo_id", "ts", "gold_id", "risk_score").join(wanted, ["geo_id", "ts"])
+               .groupBy("geo_id").agg(F.max_by("risk_score", "gold_id").alias("previous_risk_score")))
+    moved = latest.join(earlier, "geo_id", "left").withColumn("change", F.col("risk_score") - F.col("previous_risk_score"))
+    return global_positions(moved, [F.col("change").desc_nulls_last(), *_tie()]).select(
+        "position", "geo_id", "city", "country_code", "ts", "risk_score", "previous_risk_score", "change")
+
+
 def recent_observations(gold: DataFrame, n: int = 8) -> DataFrame:
     """Every location's ``n`` newest rows, newest first, numbered from 1.
 

@@ -15,11 +15,15 @@ from pyspark.sql import functions as F
 
 from airshed.functions.scoring import aqi_category as label_aqi
 from airshed.functions.scoring import risk_score as score_risk
-from airshed.operators import audit, geocoding, ingest, ledger, merge, observations, quality, registry, views
+from airshed.functions.timeutil import utc_date
+from airshed.operators import (
+    audit, coverage, episodes, forecast, geocoding, history, ingest, ledger, merge, observations, quality, registry, views,
+)
+from airshed.operators.common import IDENTITY
 from airshed.plans import jobs
 from airshed.schemas import GOLD_CONFORMED
 from airshed.session import cut_lineage, fresh_folder
-from airshed.sources import sinks
+from airshed.sources import archive, sinks
 from airshed.sources.gold_table import merge_into_gold_table, read_gold_table, refresh_gold_table, write_gold_table
 from airshed.sources.tables import Tables
 from airshed.streaming import continuous
@@ -121,7 +125,7 @@ def seed_cities(spark: SparkSession, folder: str) -> DataFrame:
     rejects.write.parquet(f"{out}/rejects")
     registry.seed_report(lines, t.city_registry).write.parquet(f"{out}/report")
     registry.seed_cities(lines, t.city_registry).write.parquet(f"{out}/city_registry")
-    return spark.read.parquet(f"{out}/city_registry")
+    return spark.read.parquet(f"{out}/city_registry").select("city_id", *IDENTITY, "is_active")
 
 
 def active_cities(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,6 +318,17 @@ def rebuild_rolling_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_gold_table(spark, ws.gold).select(*GOLD_CONFORMED)
 
 
+def gold_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every gold row over all runs, written as a table by date."""
+    t = Tables(spark, folder)
+    runs = _runs(t)
+    batches = observations.build_gold(_records(t), runs, exact_mean=True)
+    versions = history.add_versions(history.stored_versions(t.gold_store), batches, runs)
+    path = fresh_folder(spark, "gold-history")
+    versions.withColumn("date", utc_date("ts")).write.partitionBy("date").parquet(path)
+    return spark.read.parquet(path).select(*versions.columns)
+
+
 def export_parquet(spark: SparkSession, folder: str) -> DataFrame:
     """The latest run's conformed batch written alone as the table's Parquet file, read back."""
     t = Tables(spark, folder)
@@ -348,9 +363,37 @@ def process_run(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.process_run(spark, t, ws, run["pipeline_run_id"])
 
 
+# ---------------------------------------------------------------- archive and planning
+
+
+def archive_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses whose window ended over 14 days before the newest one, moved from a landing zone to its archive."""
+    t = Tables(spark, folder)
+    root = fresh_folder(spark, "responses")
+    archive.store_landing(t.landed_responses, f"{root}/landing")
+    newest = t.landed_responses.agg(F.max("request_end_utc")).first()[0] or dt.datetime(1970, 1, 15)
+    return archive.archive_responses(spark, f"{root}/landing", f"{root}/archive", F.lit(newest - dt.timedelta(days=14)))
+
+
+def backfill_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests that would fill all hours that active cities lack between the first and the last run's windows."""
+    t = Tables(spark, folder)
+    refreshed = geocoding.refresh_geocodes(t.city_registry, t.geocode_cache, t.geocode_replies)
+    cities = refreshed.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("city_id", "lat", "lon")
+    readings = observations.flatten_observations(_records(t)).select("city_id", "ts").unionByName(t.gold_store.select("city_id", "ts"))
+    span = ledger.run_ledger(t.run_events).agg(F.min("window_start_utc").alias("start"), F.max("window_end_utc").alias("end"))
+    return coverage.missing_hours(cities, readings, span).select(
+        "city_id", "request_start_utc", "request_end_utc", "missing_hours", "lat", "lon")
+
+
 # ---------------------------------------------------------------- ledger
 
 
+def request_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Each run's request window beside the one that its end and history hours give."""
+    return ledger.request_windows(Tables(spark, folder).run_events)
+
+
 def run_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """One current ledger row per created run."""
     return ledger.run_ledger(Tables(spark, folder).run_events)
@@ -470,6 +513,27 @@ def city_ranks(spark: SparkSession, folder: str) -> DataFrame:
     return views.city_ranks(Tables(spark, folder).gold_store)
 
 
+def risk_movers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every location's latest risk score beside that of a day earlier, largest rises first."""
+    return views.risk_movers(Tables(spark, folder).gold_store)
+
+
+def pollution_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every unbroken spell of poor air at every location."""
+    return episodes.pollution_episodes(Tables(spark, folder).gold_store)
+
+
+def pm25_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """PM2.5 of the seven days up to the newest response, forecast from what was measured before them; the errors are written aside."""
+    t = Tables(spark, folder)
+    newest = t.landed_responses.agg(F.max("request_end_utc")).first()[0] or dt.datetime(1970, 1, 8)
+    as_of = F.lit(newest - dt.timedelta(days=7))
+    measured = _write_read(spark, merge.pm25_history(t.gold_store, _records(t)), "pm25-history")
+    predicted = _write_read(spark, forecast.pm25_forecast(measured, as_of), "pm25-forecast")
+    forecast.forecast_errors(predicted, measured, as_of).write.parquet(fresh_folder(spark, "pm25-forecast-errors"))
+    return predicted
+
+
 def recent_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Every location's eight newest rows."""
     return views.recent_observations(Tables(spark, folder).gold_store)
