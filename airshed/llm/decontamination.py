@@ -1,99 +1,137 @@
-"""Find benchmark questions in documents, also where numbers, names or units were changed."""
+"""Find benchmark questions in documents, also where numbers, names or units were changed.
+
+Texts are compared twice: word for word in lower case, and as templates, in which typed placeholders stand for numbers,
+names and what numbers count. Passages are first located by hashes of a few words at every third place of a document.
+What both texts hold around such a place is then compared word by word.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.llm.columns import let
 from airshed.llm.storage import saved
 
-WINDOW = 10
-#: Benchmark windows up to this number (some 30 bytes each) are sent to all tasks; more are joined by a shuffle.
+#: So many words in a row are a passage. Shorter items must be held whole, and need ``LEAST`` words.
+PASSAGE, LEAST = 10, 5
+#: Documents are looked up at every so many words, with hashes so much shorter than a passage that none lies between.
+STRIDE = 3
+#: Hashes of the benchmark up to this number (some 30 bytes each) are sent to all tasks; more are joined by a shuffle.
 MOST_SENT = 1_000_000
-UNITS = "mm cm dm km kg mg ml kb mb gb tb ms kmh mph kwh usd eur gbp chf percent meters metres kilometers kilometres grams kilograms liters litres miles inches feet pounds ounces hours minutes seconds".split()
-#: Words that often begin a sentence and are no names.
-OPENERS = "a after all an and are as at but by did do does each every find for from he her his how i if in is it its let no not of on one or she so some that the their then there these they this those to we what when where which who why with you your".split()
-#: Stand before a capitalised word inside a sentence, and before one that may begin a sentence, line or quotation.
-NAME, OPENING = "⟦", "⟧"
+NUMBER = r"[0-9]+(?:[.,][0-9]+)*+"
+WORDS = rf"\p{{L}}++|{NUMBER}"
+#: Capitalised words with one space between them are one name.
+TEMPLATE_WORDS = rf"\p{{Lu}}\p{{L}}*+(?: \p{{Lu}}\p{{L}}*+)*+|{WORDS}"
+
+
+def _tokens(text: Column, template: bool) -> Column:
+    """The words and numbers of a text; those of templates keep their case."""
+    text = F.coalesce(text, F.lit(""))
+    return F.regexp_extract_all(text if template else F.lower(text), F.lit(TEMPLATE_WORDS if template else WORDS), F.lit(0))
+
+
+def _form(tokens: Column, token: Column, at: Column, template: bool) -> Column:
+    """A token as it is compared: itself, or in a template the placeholder for a name, a number or the word after one."""
+    if not template:
+        return token
+    number = (token >= "0") & (token < ":")
+    before = F.get(tokens, at - 1)
+    counted = (at > 0) & (before >= "0") & (before < ":")
+    return F.when(number, "<number>").when(token != F.lower(token), "<name>").when(counted, "<unit>").otherwise(token)
+
 
+def _hashes(text: Column, template: bool, sizes: list[int], stride: int) -> Column:
+    """For each passage length, hashes of the ``STRIDE - 1`` words shorter runs that begin at every ``stride``-th token."""
 
-def _tokens(text: Column) -> Column:
-    """Lower-case words and numbers in order; capitalised words are marked."""
-    capitals = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<!\p{L})", OPENING)
-    named = F.lower(F.regexp_replace(capitals, rf"{OPENING}(?<=[\p{{L}}\p{{N}},;:] {OPENING})", NAME))
-    return F.regexp_extract_all(named, F.lit(rf"[{NAME}{OPENING}]?\p{{L}}+|[0-9]+(?:[.,][0-9]+)*"), F.lit(0))
+    def runs(codes: Column) -> Column:
+        parts = []
+        for size in (s - STRIDE + 1 for s in sizes):
+            starts = F.when(F.size(codes) >= size, F.sequence(F.lit(0), F.size(codes) - size, F.lit(stride)))
+            parts.append(F.transform(starts, lambda i: F.xxhash64(F.lit(size), F.lit(template), *(F.get(codes, i + k) for k in range(size)))))
+        return F.array(*parts)
+
+    return let(_tokens(text, template), lambda tokens: let(F.transform(tokens, lambda t, i: F.xxhash64(_form(tokens, t, i, template))), runs))
 
 
-def _plain(token: Column) -> Column:
-    return F.when(token >= NAME, F.translate(token, NAME + OPENING, "")).otherwise(token)
+def _compared(text: Column, template: bool) -> Column:
+    """Tokens as they are compared, with their values in lower case; of a name of several words the last one counts."""
 
+    def read(tokens: Column) -> Column:
+        return F.transform(tokens, lambda t, i: F.struct(_form(tokens, t, i, template).alias("form"), F.substring_index(F.lower(t), " ", -1).alias("value")))
 
-def _slot(token: Column, openings: bool) -> Column:
-    """The type of placeholder that a token fills, or null for an ordinary word; with ``openings``, names may begin sentences."""
-    ordinary = (token >= OPENING) & (token.isin([OPENING + w for w in OPENERS]) if openings else F.lit(True)) & token.startswith(OPENING)
-    name = (token >= NAME) & (token < chr(ord(OPENING) + 1)) & ~ordinary
-    return F.when(name, "<name>").when((token >= "0") & (token < ":"), "<number>").when(_plain(token).isin(UNITS), "<unit>")
+    return let(_tokens(text, template), read)
 
 
-def _templates(rows: DataFrame) -> DataFrame:
-    """Add ``tokens`` and ``windows``: for each run of ``WINDOW`` tokens in order, its three hashes. Shorter texts have none.
+def _passages(theirs: Column, ours: Column, least: Column) -> Column:
+    """Runs of ``least`` or more tokens that agree, as ``n_words, changed``.
 
-    A run is hashed as it stands in lower case, and as a template in which words that begin sentences are taken for
-    ordinary ones, and for names.
+    Within a run each value of the item must have become one value; several may have become the same. Half of a passage
+    must be ordinary words, as a table of numbers has the form of any other.
     """
-    rows = rows.withColumn("tokens", _tokens(F.col("text")))
-    codes = F.array(
-        F.transform("tokens", lambda t: F.xxhash64(_plain(t))),
-        F.transform("tokens", lambda t: F.xxhash64(F.coalesce(_slot(t, False), _plain(t)))),
-        F.transform("tokens", lambda t: F.xxhash64(F.coalesce(_slot(t, True), _plain(t)))))
+    both = F.zip_with(theirs, ours, lambda a, b: F.struct(
+        F.coalesce(a["form"] == b["form"], F.lit(False)).alias("same"), (a["form"].startswith("<")).alias("slot"), a["value"].alias("theirs"), b["value"].alias("ours")))
 
-    def runs(codes: Column) -> Column:
-        starts = F.when(F.size(codes[0]) >= WINDOW, F.sequence(F.lit(1), F.size(codes[0]) - WINDOW + 1))
-        return F.transform(starts, lambda i: F.array(*(F.xxhash64(F.slice(codes[k], i, WINDOW)) for k in range(3))))
+    def runs(pairs: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(pairs) - 1)
+
+        def border(step: int) -> Column:
+            return F.filter(places, lambda i: F.get(pairs, i)["same"] & ~F.coalesce(F.get(pairs, i + step)["same"], F.lit(False)))
+
+        return F.zip_with(border(-1), border(1), lambda first, last: F.slice(pairs, first + 1, last - first + 1))
+
+    def judged(run: Column) -> Column:
+        slots = F.array_distinct(F.transform(F.filter(run, lambda p: p["slot"]), lambda p: F.struct(p["theirs"], p["ours"])))
+        return let(slots, lambda s: F.struct(
+            F.size(run).alias("n_words"), F.exists(s, lambda p: p["theirs"] != p["ours"]).alias("changed"),
+            ((F.size(F.array_distinct(F.transform(s, lambda p: p["theirs"]))) == F.size(s)) & (2 * F.size(F.filter(run, lambda p: ~p["slot"])) >= least)).alias("holds")))
 
-    # As the variable of an outer function, the codes are computed once per text and not once per window.
-    return rows.withColumn("windows", F.get(F.transform(F.array(codes), runs), F.lit(0)))
+    found = F.transform(F.filter(let(both, runs), lambda run: F.size(run) >= least), judged)
+    return F.filter(found, lambda p: p["holds"])
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Pairs of a document and a benchmark item of which it holds a passage of ``WINDOW`` words or more.
+    """Pairs of a document and a benchmark item of which it holds a passage of ``PASSAGE`` words or more.
 
-    Numbers, names and units become typed placeholders on both sides, and windows of the resulting templates are
-    joined by hash, as are the same windows in lower case without placeholders, so exact copies match in any case. Matches at one distance between document and item are one occurrence. It counts only if the item's
-    values map one to one to the document's over all of it, so a text that merely has the same form isn't taken for the
-    item; other occurrences in the same document don't matter.
+    A passage copied word for word always counts, in any case of letters. One in which numbers, names (capitalised
+    words) or counted things (words after numbers) differ counts if each value was replaced by one other throughout.
 
-    Returns ``doc_id, text_key`` (a hash that tells rows of one id apart), ``item_id``, ``n_windows`` (different
-    windows of the item found) and ``changed`` (some value differs in the longest occurrence). Items of fewer than ``WINDOW`` words, null and
-    empty texts match nothing; repeated rows give one pair.
+    Returns ``doc_id, text_key`` (a hash that tells rows of one id apart), ``item_id``, ``n_words`` of the longest such
+    passage and whether values were ``changed`` in it. Items of 5 to 9 words must be held whole; shorter ones, null
+    and empty texts match nothing. Repeated rows give one pair.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    items = saved(_templates(benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text"))).select("item_id", "tokens", "windows").distinct(), "items")
-    wanted = items.select("item_id", F.posexplode("windows").alias("item_at", "hashes")).select("item_id", "item_at", F.explode("hashes").alias("window")).distinct()
+    items = benchmark.select(F.col(item_id).alias("item_id"), F.col(item_text).alias("text")).distinct()
+    items = items.select("item_id", "text", F.explode(F.array(F.lit(False), F.lit(True))).alias("template"))
+    items = items.withColumn("tokens", F.when(F.col("template"), _compared(F.col("text"), True)).otherwise(_compared(F.col("text"), False)))
+    items = saved(items.withColumn("least", F.least(F.size("tokens"), F.lit(PASSAGE))).where(F.col("least") >= LEAST), "items")
+    sizes = sorted(r["least"] for r in items.select("least").distinct().collect()) or [PASSAGE]
+
+    wanted = []
+    for template in (False, True):
+        own = F.get(_hashes(F.col("text"), template, sizes, stride=1), F.array_position(F.lit(sizes), F.col("least")).cast("int") - 1)
+        rows = items.where(F.col("template") == template).select("item_id", "template", F.size("tokens").alias("length"), F.posexplode(own).alias("item_at", "window"))
+        wanted.append(rows)
+    wanted = saved(wanted[0].union(wanted[1]), "wanted")
     keys = wanted.select("window").distinct()
     keys = F.broadcast(keys) if keys.count() <= MOST_SENT else keys
 
-    found = _templates(texts).select("doc_id", "text_key", F.posexplode("windows").alias("doc_at", "hashes"))
-    found = found.select("doc_id", "text_key", "doc_at", F.explode("hashes").alias("window")).join(keys, "window")
-    found = saved(found.distinct(), "matches")
-    places = found.join(wanted, "window").groupBy("doc_id", "text_key", "item_id").agg(F.collect_set(F.struct("doc_at", "item_at")).alias("places"))
-    places = places.withColumnsRenamed({"doc_id": "found_id", "text_key": "found_key"})
-    matched = texts.join(places, (F.col("text_key") == F.col("found_key")) & F.col("doc_id").eqNullSafe(F.col("found_id")))
-    # Saved, as the planner would otherwise take the tokens apart again for every place.
-    matched = saved(matched.withColumn("doc_tokens", _tokens(F.col("text"))).drop("text", "found_id", "found_key"), "matched").join(items.select("item_id", "tokens"), "item_id")
-
-    def values(place: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda k: F.struct(
-            (place["doc_at"] - place["item_at"]).alias("shift"), place["item_at"].alias("item_at"), F.get("tokens", place["item_at"] + k).alias("theirs"), F.get("doc_tokens", place["doc_at"] + k).alias("ours")))
-
-    pair = ["doc_id", "text_key", "item_id"]
-    aligned = matched.select(*pair, F.explode("places").alias("place"), "tokens", "doc_tokens").select(*pair, F.explode(values(F.col("place"))).alias("at")).select(*pair, "at.*")
-    aligned = aligned.withColumn("slot", _slot(F.col("theirs"), True).isNotNull() | (_plain(F.col("theirs")) != _plain(F.col("ours"))))
-    aligned = aligned.withColumns({side: _plain(F.col(side)) for side in ("theirs", "ours")})
-    theirs, ours = F.when(F.col("slot"), F.col("theirs")), F.when(F.col("slot"), F.col("ours"))
-    judged = aligned.groupBy(*pair, "shift").agg(
-        F.collect_set("item_at").alias("windows"), F.size(F.collect_set(theirs)).alias("theirs"), F.size(F.collect_set(ours)).alias("ours"),
-        F.size(F.collect_set(F.when(F.col("slot"), F.struct("theirs", "ours")))).alias("both"), F.max(F.col("slot") & (F.col("theirs") != F.col("ours"))).alias("changed"))
-    return judged.where("theirs = both and ours = both").groupBy(pair).agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("windows")))).cast("long").alias("n_windows"),
-        F.max_by("changed", F.struct(F.size("windows"), ~F.col("changed"))).alias("changed"))
+    looked_up = F.concat(*(_hashes(F.col("text"), template, sizes, STRIDE) for template in (False, True)))
+    found = texts.select("doc_id", "text_key", F.explode(looked_up).alias("windows")).select("doc_id", "text_key", F.posexplode("windows").alias("at", "window"))
+    found = saved(found.join(keys, "window").distinct(), "matches")
+    place = F.struct("item_id", "template", "length", (F.col("at") * STRIDE - F.col("item_at")).alias("shift"))
+    places = found.join(wanted, "window").groupBy(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).agg(F.collect_set(place).alias("places"))
+
+    def beside(place: Column, plain: Column, template: Column) -> Column:
+        # What the document holds where the item would stand, which may begin before the document does.
+        begin, length = F.greatest(place["shift"], F.lit(0)) + 1, place["length"] + F.least(place["shift"], F.lit(0))
+        ours = F.when(place["template"], F.slice(template, begin, length)).otherwise(F.slice(plain, begin, length))
+        return F.struct(place["item_id"].alias("item_id"), place["template"].alias("template"), F.greatest(-place["shift"], F.lit(0)).alias("skipped"), ours.alias("ours"))
+
+    text = F.col("text")
+    around = let(_compared(text, False), lambda plain: let(_compared(text, True), lambda template: F.transform("places", lambda p: beside(p, plain, template))))
+    matched = texts.join(places, (F.col("text_key") == F.col("found_key")) & F.col("doc_id").eqNullSafe(F.col("found_id"))).select("doc_id", "text_key", F.inline(around))
+    theirs = F.slice("tokens", F.col("skipped") + 1, F.size("ours"))
+    passages = matched.join(items.select("item_id", "template", "tokens", "least"), ["item_id", "template"]).select("doc_id", "text_key", "item_id", F.inline(_passages(theirs, F.col("ours"), F.col("least"))))
+    return passages.groupBy("doc_id", "text_key", "item_id").agg(
+        F.max("n_words").cast("long").alias("n_words"), F.max_by("changed", F.struct("n_words", ~F.col("changed"))).alias("changed"))

@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.llm.columns import let
+
 #: Spans are kept from this score on.
 LEAST_SCORE = 0.5
 #: What nearby words add to a score, and how many characters before and after a span are searched for them.
@@ -67,11 +69,6 @@ KINDS = {
 }
 
 
-def _with(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once however often it is used."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0), lambda a, b: a + b)
 
@@ -84,7 +81,7 @@ def _totals_before(numbers: Column) -> Column:
         block = F.floor(i / BLOCK).cast("int")
         return _total(F.slice(sums, F.lit(1), block)) + _total(F.slice(numbers, block * BLOCK + 1, i % BLOCK))
 
-    return _with(blocks, lambda sums: F.transform(numbers, lambda _, i: before(i, sums)))
+    return let(blocks, lambda sums: F.transform(numbers, lambda _, i: before(i, sums)))
 
 
 def _spans(text: Column, rank: int, name: str, kind: Kind) -> Column:
@@ -92,8 +89,8 @@ def _spans(text: Column, rank: int, name: str, kind: Kind) -> Column:
 
     def placed(values: Column) -> Column:
         # The text between the matches, one piece more than there are matches.
-        return _with(F.split(text, kind.pattern, -1), lambda gaps: _with(
-            _with(F.transform(values, lambda v, i: F.length(v) + F.length(F.get(gaps, i))), _totals_before), lambda before: F.transform(values, lambda v, i: span(v, i, gaps, before))))
+        return let(F.split(text, kind.pattern, -1), lambda gaps: let(
+            let(F.transform(values, lambda v, i: F.length(v) + F.length(F.get(gaps, i))), _totals_before), lambda before: F.transform(values, lambda v, i: span(v, i, gaps, before))))
 
     def span(value: Column, i: Column, gaps: Column, before: Column) -> Column:
         start = F.get(before, i) + F.length(F.get(gaps, i))
@@ -101,7 +98,7 @@ def _spans(text: Column, rank: int, name: str, kind: Kind) -> Column:
         score = F.lit(kind.score) + F.when(F.regexp_like(nearby, F.lit(kind.context)), CONTEXT_SCORE).otherwise(0.0)
         return F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(value)).alias("end"), F.lit(name).alias("kind"), F.least(score, F.lit(1.0)).alias("score"), kind.confirmed(value).alias("confirmed"))
 
-    found = _with(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda values: F.when(F.size(values) > 0, placed(values)))
+    found = let(F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)), lambda values: F.when(F.size(values) > 0, placed(values)))
     return F.filter(F.coalesce(found, F.array()), lambda s: s["confirmed"] & (s["score"] >= LEAST_SCORE))
 
 

@@ -65,7 +65,7 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """All documents that hold passages of benchmark items, with the items."""
-    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).select("doc_id", "item_id", "n_windows", "changed")
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).select("doc_id", "item_id", "n_words", "changed")
 
 
 def passage_removal(spark: SparkSession, folder: str) -> DataFrame:

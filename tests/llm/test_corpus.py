@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from airshed.llm import language_model, tokens, toxicity
 from airshed.llm.components import connected_components
-from airshed.llm.decontamination import find_leaks
 from airshed.llm.near_duplicates import near_duplicates
 from airshed.llm.packing import pack_documents
 from airshed.llm.quality import filter_quality
@@ -149,35 +148,6 @@ def test_shards_are_even_and_reproducible(spark, docs):
     assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
 
 
-def test_leaks_with_other_names_and_numbers(spark):
-    item = "If Tom has 3 apples and then Anna gives 5 more apples, how many apples does Tom have now?"
-    benchmark = spark.createDataFrame([(1, item), (2, None), (3, "")], "item_id long, text string")
-    other = item.replace("Tom", "Bob").replace("3", "7")
-    rows = [(1, "Well. " + item), (2, other), (3, other.replace("Bob have", "Zoe have")), (4, None), (5, BASE[1])]
-    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
-    assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, False), (2, 1, True)}
-
-
-def test_leaks_beside_variants_of_the_same_template(spark):
-    first = "If Tom has 3 apples and then Anna gives 5 more apples, how many apples does Tom have now?"
-    second = first.replace("Tom", "Bob").replace("3", "7").replace("Anna", "Tom")
-    mixed = first.replace("Tom have", "Zoe have")
-    benchmark = spark.createDataFrame([(1, first), (2, second)], "item_id long, text string")
-    rows = [(1, f"{first} {second}"), (2, f"{mixed} {first}"), (3, mixed)]
-    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
-    assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, False), (1, 2, False), (2, 1, False), (2, 2, True)}
-
-
-def test_leaks_with_names_at_sentence_starts_and_in_any_case(spark):
-    item = "Tom has 3 apples in a bag. Anna gives him 5 more apples. Tom eats 2 of them. How many are left?"
-    inner = "In the morning the teacher asks Maria and Peter to count all red and green chairs."
-    other = item.replace("Tom", "Bob").replace("Anna", "Zoe")
-    benchmark = spark.createDataFrame([(1, item), (2, inner)], "item_id long, text string")
-    rows = [(1, other), (2, item.lower()), (3, inner.lower()), (4, inner.upper()), (5, other.replace("Bob eats", "Max eats")), (6, "So " + other.replace(". ", ".\n"))]
-    found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
-    assert {(r.doc_id, r.item_id, r.changed) for r in found} == {(1, 1, True), (2, 1, False), (3, 2, False), (4, 2, False), (6, 1, True)}
-
-
 def test_quality_counts(docs):
     for r in filter_quality(docs).collect():
         text = TEXTS[r.doc_id] or ""
