@@ -19,6 +19,9 @@ NOT_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = Fals
 PREFIXES = (5, 6, 7, 8)
 WEIGHTS = 1 << 20
 STEPS = 256
+#: How many features may count as toxic by chance. Fewer lose rare insults; of some levels, this one parted toxic and other
+#: documents best when one half of the training rows was used to judge a model of the other half.
+CHANCE = 30
 
 
 class Model(NamedTuple):
@@ -120,60 +123,90 @@ def _first_copies(numbers: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) ->
     return first
 
 
-def _word_labels(numbers: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Label words by the documents' labels: a word of a toxic document is toxic if one of its features is at least
-    12 times as frequent among toxic documents as among others, and stands in 5 or more of them (at least 3 in 100)."""
-    doc = np.repeat(np.arange(len(toxic)), np.diff(bounds))
-    marked = np.zeros(len(doc), bool)
-    for column in numbers.T:
-        pairs = np.unique(doc * WEIGHTS + column)
-        bad = np.bincount(pairs % WEIGHTS, toxic[pairs // WEIGHTS], WEIGHTS)
-        good = np.bincount(pairs % WEIGHTS, minlength=WEIGHTS) - bad
-        telling = (bad >= max(5, 0.03 * toxic.sum())) & ((bad + 0.5) / (toxic.sum() + 1) >= 12 * (good + 0.5) / ((~toxic).sum() + 1))
-        telling[0] = False
-        marked |= telling[column]
-    return marked & toxic[doc]
+class Part(NamedTuple):
+    """Some training documents: their words' features, each document's range of words, and its label."""
+
+    numbers: np.ndarray
+    bounds: np.ndarray
+    toxic: np.ndarray
+
+    def begins(self) -> np.ndarray:
+        marks = np.zeros(len(self.numbers) + 1, bool)
+        marks[self.bounds] = True
+        return marks[:-1]
+
+
+def _telling(parts: list[Part], ratio: float = 12, chance: float = CHANCE) -> np.ndarray:
+    """Marks the features of toxic words: at least ``ratio`` times as frequent among toxic documents as among others, and
+    in so many that at most ``chance`` of all features are expected to be so one-sided by chance.
+
+    If a feature stood in documents regardless of their labels, the share of toxic ones among its n documents would be
+    s or more with a probability of at most ``exp(-n * divergence(s, share of all))``.
+    """
+    bad, good = np.zeros(WEIGHTS), np.zeros(WEIGHTS)
+    for numbers, bounds, toxic in parts:
+        doc = np.repeat(np.arange(len(toxic)), np.diff(bounds))
+        held = np.unique(doc[:, None] * WEIGHTS + numbers)
+        for counts, label in ((bad, True), (good, False)):
+            counts += np.bincount(held[toxic[held // WEIGHTS] == label] % WEIGHTS, minlength=WEIGHTS)
+    n_bad, n_good = (sum(int((p.toxic == label).sum()) for p in parts) for label in (True, False))
+    n, usual = bad + good, n_bad / max(n_bad + n_good, 1)
+    share = np.clip(bad / np.maximum(n, 1), 1e-12, 1 - 1e-12)
+    usual = min(max(usual, 1e-12), 1 - 1e-12)
+    divergence = share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual))
+    marks = ((bad + 0.5) / (n_bad + 1) >= ratio * (good + 0.5) / (n_good + 1)) & (n * divergence >= np.log(max((n > 0).sum(), 1) / chance))
+    marks[0] = False
+    return marks
 
 
 def fit(texts: list[str], toxic: np.ndarray, share: float | None = None, rounds: int = 30) -> Model:
     """Fit the field to word labels by gradient steps on its likelihood, then documents' scores to its marginals.
 
-    ``share`` is how many of all documents are toxic, where the given ones hold more or fewer. Of near-copies, only
-    the first is learnt from.
+    Words of toxic documents are labelled toxic if one of their features is telling. ``share`` is how many of all
+    documents are toxic, where the given ones hold more or fewer. Of near-copies, only the first is learnt from.
+    Everything but the weights is worked out for about a megabyte of text at a time.
     """
     toxic = np.asarray(toxic, bool)
+    weights, moves, document = np.zeros(WEIGHTS), np.zeros((2, 2)), np.array([-20.0, 0, 0, 0])
     parts = []
     for part in slices(pa.array(texts, pa.string())):
         words = find_words(part, NOT_LETTER)
-        parts.append((features(part.data, words), np.diff(words.bounds)))
-    weights, moves, document = np.zeros(WEIGHTS), np.zeros((2, 2)), np.array([-20.0, 0, 0, 0])
-    if not parts or not sum(len(f) for f, _ in parts):
+        parts.append(Part(features(part.data, words).astype(np.int32), words.bounds, toxic[part.first : part.last]))
+    if not sum(len(p.numbers) for p in parts):
         return Model(weights, moves, document)
-    numbers = np.concatenate([f for f, _ in parts])
-    counts = np.concatenate([c for _, c in parts])
-    first = _first_copies(numbers, np.concatenate([[0], np.cumsum(counts)]), toxic)
-    numbers, toxic = numbers[np.repeat(first, counts)], toxic[first]
-    bounds = np.concatenate([[0], np.cumsum(counts[first])])
-    begins = np.zeros(len(numbers) + 1, bool)
-    begins[bounds] = True
-    begins = begins[:-1]
-    labels = _word_labels(numbers, bounds, toxic)
-    inner = np.flatnonzero(~begins)
-    seen = np.bincount(labels[inner - 1] * 2 + labels[inner], minlength=4).reshape(2, 2)
+    counts = np.concatenate([np.diff(p.bounds) for p in parts])
+    first = _first_copies(np.concatenate([p.numbers[:, :1] for p in parts]), np.concatenate([[0], np.cumsum(counts)]), toxic)
+    for i, (numbers, bounds, labels) in enumerate(parts):
+        kept, first = first[: len(labels)], first[len(labels) :]
+        lengths = np.diff(bounds)
+        parts[i] = Part(numbers[np.repeat(kept, lengths)], np.concatenate([[0], np.cumsum(lengths[kept])]), labels[kept])
+    parts = [p for p in parts if len(p.numbers)]
+
+    telling, known, seen = _telling(parts), np.zeros(WEIGHTS), np.zeros((2, 2))
+    for part in parts:
+        marked = telling[part.numbers].any(1) & np.repeat(part.toxic, np.diff(part.bounds))
+        known += np.bincount(part.numbers[marked].ravel(), minlength=WEIGHTS)
+        inner = np.flatnonzero(~part.begins())
+        seen += np.bincount(marked[inner - 1] * 2 + marked[inner], minlength=4).reshape(2, 2)
     steps_w, steps_m = np.full(WEIGHTS, 1e-3), np.full((2, 2), 1e-3)
-    known = np.bincount(numbers.ravel(), np.repeat(labels, numbers.shape[1]), WEIGHTS)
     weights[1:] = -1.0
     for _ in range(rounds):
-        forward, backward, p = forward_backward(weights[numbers].sum(1), begins, moves)
-        slope = known - np.bincount(numbers.ravel(), np.repeat(p, numbers.shape[1]), WEIGHTS) - 0.01 * weights
+        slope, turn = known - 0.01 * weights, seen - moves
+        for part in parts:
+            scores, begins = weights[part.numbers].sum(1), part.begins()
+            forward, backward, p = forward_backward(scores, begins, moves)
+            slope -= np.bincount(part.numbers.ravel(), np.repeat(p, part.numbers.shape[1]), WEIGHTS)
+            inner = np.flatnonzero(~begins)
+            into = np.stack([np.ones(len(inner)), np.exp(np.clip(scores[inner], -30, 30))], 1) * backward[inner]
+            pair = forward[inner - 1][:, :, None] * np.exp(moves)[None] * into[:, None, :]
+            turn -= (pair / pair.sum((1, 2), keepdims=True)).sum(0)
         slope[0] = 0
-        pair = forward[inner - 1][:, :, None] * np.exp(moves)[None] * (np.stack([np.ones(len(inner)), np.exp(np.clip(weights[numbers[inner]].sum(1), -30, 30))], 1) * backward[inner])[:, None, :]
-        turn = seen - (pair / pair.sum((1, 2), keepdims=True)).sum(0) - moves
         steps_w += slope**2
         steps_m += turn**2
         weights += slope / np.sqrt(steps_w)
         moves += 0.5 * turn / np.sqrt(steps_m)
-    found = _summaries(forward_backward(weights[numbers].sum(1), begins, moves)[2], bounds)
+    found = np.concatenate([_summaries(forward_backward(weights[p.numbers].sum(1), p.begins(), moves)[2], p.bounds) for p in parts])
+    toxic = np.concatenate([p.toxic for p in parts])
     document = np.zeros(found.shape[1])
     for _ in range(25):  # Newton's method, with a small penalty
         p = 1 / (1 + np.exp(-np.clip(found @ document, -30, 30)))
@@ -200,8 +233,10 @@ def fit_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """Add ``toxicity`` (0 to 1) and ``toxic_spans`` to every row: byte ranges of words that are more likely toxic than not.
 
-    Whole texts are read. Null and empty texts get the score of a text without toxic words, and no spans.
+    Whole texts are read. Null and empty texts get the score of a text without toxic words, and no spans. Columns that
+    have these names already are replaced.
     """
+    docs = docs.select(*(F.col(f"`{c}`") for c in docs.columns if c == text_col or c not in ("toxicity", "toxic_spans")))
     columns = docs.columns
     sent = docs.sparkSession.sparkContext.broadcast(Model(model.weights.astype(np.float32), model.moves, model.document))
     at = columns.index(text_col)
