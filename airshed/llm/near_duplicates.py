@@ -132,13 +132,51 @@ def _similar(pairs: DataFrame, classes: DataFrame, texts: DataFrame, shingle: in
     return _confirmed(pairs, shingle, percent)
 
 
+def _pivots(members: DataFrame, most: int) -> DataFrame:
+    """The ``most`` classes of each bucket that meet the most classes in all their buckets together.
+
+    The text that a large group was copied from is among them, as it is closest to all, and links the group at once.
+    """
+    sizes = members.groupBy("band").agg(F.count("*").alias("size"))
+    weights = members.join(sizes, "band").groupBy("id").agg(F.sum("size").alias("weight"))
+    found = members.join(weights, "id").select("band", F.struct((-F.col("weight")).alias("order"), "id", "root", "n", "reach").alias("pivot"))
+    if most == 1:
+        first = found.groupBy("band").agg(F.min("pivot").alias("pivot"))
+    else:
+        first = found.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("pivot"))).where(F.col("rank") <= most)
+    return first.select("band", F.col("pivot.id").alias("pivot"), F.col("pivot.root").alias("pivot_root"), F.col("pivot.n").alias("pivot_n"), F.col("pivot.reach").alias("pivot_reach"))
+
+
+def _within_reach(members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Lower each class's ``reach``, the largest set it can still be similar enough to, by the shingles it can share.
+
+    Only shingles that a class of another group has too can be shared. If two sets of n and m shingles share s, they are
+    ``percent`` alike or more only if ``percent * (n + m) <= (100 + percent) * s``.
+    """
+    schema = "id long, root long, shingle long"
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, last, hashes, bounds in _shingles(batch.column(2), shingle):
+                rows = np.repeat(np.arange(first, last), np.diff(bounds))
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(rows)) for c in (0, 1)), pa.array(hashes.view(np.int64))], ["id", "root", "shingle"])
+
+    held = members.select("id", "root").distinct().join(texts, "id").select("id", "root", "text").mapInArrow(listed, schema)
+    held = saved(held, "shingles")
+    elsewhere = held.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
+    shared = held.join(elsewhere, "shingle").groupBy("id").agg(F.count("*").alias("shared"))
+    reach = F.floor(F.col("shared") * (100 + percent) / percent - F.col("n"))
+    return members.join(shared, "id").withColumn("reach", F.least("reach", reach)).drop("shared")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of ``shingle``-word runs (A-Z lower-cased) are ``percent`` per cent alike or more.
 
-    Documents of one shingle set form a class, and only classes are compared. Within a band's bucket, its first class
-    is compared with all others; later rounds take sixteen times as many such pivots, and only where a bucket still holds
+    Documents of one shingle set form a class, and only classes are compared. Within a band's bucket, the best connected
+    class is compared with all others; later rounds take 16, 4096, ... such pivots, and only where a bucket still holds
     different groups, until none is left. So large groups cost one comparison per member, and no pair that shares a
-    bucket is skipped unless its classes are already in one group. A pair at the threshold meets in no band once in 190,000.
+    bucket is skipped unless its classes are already in one group, or share too few shingles by count (:func:`_within_reach`).
+    A pair at the threshold meets in no band once in 190,000.
 
     Returns one row per input row: ``doc_id``, ``text_key`` (a hash that tells rows of one id apart), ``n_shingles``,
     ``component_id`` (the smallest id of its group) and ``kept`` (it has that id). A text of fewer words is one
@@ -151,27 +189,32 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col
     classes = saved(classes.withColumn("id", F.monotonically_increasing_id()), "classes")
 
     band = F.transform(F.sequence(F.lit(0), F.lit(REGISTERS // BAND - 1)), lambda i: F.xxhash64(i, F.substring("registers", i * (2 * BAND) + 1, F.lit(2 * BAND))))
-    members = classes.select(F.explode(band).alias("band"), "id", F.col("id").alias("root"))
+    reach = F.floor(F.col("n_shingles") * 100 / percent).alias("reach")
+    members = classes.select(F.explode(band).alias("band"), "id", F.col("id").alias("root"), F.col("n_shingles").alias("n"), reach)
     texts = links = groups = None
     pivots = 1
     while True:
-        unsettled = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("band")
-        members = saved(members.join(unsettled, "band"), "members")
+        unsettled = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("n").alias("least")).where("low < high").select("band", "least")
+        members = saved(members.join(unsettled, "band").where("least <= reach").drop("least"), "members")
         if members.isEmpty():
             break
         if texts is None:
             wanted = members.select("id").distinct().join(classes.select("id", "row.*"), "id").withColumnsRenamed({"doc_id": "row_id", "text_key": "row_key"})
             found = docs.join(wanted, (F.col("text_key") == F.col("row_key")) & F.col("doc_id").eqNullSafe(F.col("row_id")))
             texts = saved(found.groupBy("id").agg(F.first("text").alias("text")), "texts")
-        first = members.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy("id"))).where(F.col("rank") <= pivots).select("band", F.col("id").alias("pivot"), F.col("root").alias("pivot_root"))
-        pairs = members.join(first, "band").where("id > pivot and root != pivot_root").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct()
+        first = saved(_pivots(members, pivots), "pivots")
+        pairs = members.join(first, "band").where("id != pivot and root != pivot_root and n <= pivot_reach and pivot_n <= reach")
+        pairs = pairs.select(F.greatest("id", "pivot").alias("a"), F.least("id", "pivot").alias("b")).distinct()
         similar = saved(_similar(pairs, classes, texts, shingle, percent), "links")
         if links is None or not similar.isEmpty():
             links = similar if links is None else links.union(similar)
             groups = connected_components(links, "a", "b")
         members = members.join(first.select("band", F.col("pivot").alias("id")), ["band", "id"], "left_anti").drop("root")
-        members = members.join(groups.withColumnRenamed("node", "id"), "id", "left").select("band", "id", F.coalesce("root", "id").alias("root"))
-        pivots *= 16
+        members = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+        if pivots == 1:
+            members = _within_reach(members, texts, shingle, percent)
+        # A few more pivots link what the first ones missed of a group; after them, few pairs are left to be linked.
+        pivots *= 16 if pivots == 1 else 256
 
     if groups is not None:
         classes = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
