@@ -38,26 +38,28 @@ def _dt_seconds(item: Column) -> Column:
     return F.when(seconds.between(-62_135_596_800, 253_402_300_799), seconds)
 
 
-def flatten_tagged(records: DataFrame) -> DataFrame:
-    """Every list element of every record with its readings and ``reason``: null, or ``missing_dt``."""
-    items = _items(records, PARENT)
+def flatten_tagged(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Every list element of every record with its readings and ``reason``: null, or ``missing_dt``.
+
+    ``keep`` names further columns of the records to keep."""
+    items = _items(records, [*PARENT, *keep])
     dt = _dt_seconds(F.col("_item"))
     aqi = numeric_leaf(F.col("_item.main.aqi")).try_cast("int")
     measures = [numeric_leaf(F.col(f"_item.components.{m}")).alias(m) for m in MEASURES]
     return (items.withColumn("_dt", dt)
             .select("raw_response_id", F.col("pos").cast("int").alias("pos"), "pipeline_run_id", "city_id",
                     "city", "country_code", "lat", "lon", "geo_id",
-                    F.timestamp_seconds("_dt").alias("ts"), aqi.alias("aqi"), *measures,
+                    F.timestamp_seconds("_dt").alias("ts"), aqi.alias("aqi"), *measures, *keep,
                     F.when(F.col("_dt").isNull(), F.lit("missing_dt")).alias("reason")))
 
 
-def flatten_observations(records: DataFrame) -> DataFrame:
+def flatten_observations(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per reading of every record: time, AQI and the eight concentrations.
 
     Elements without a usable ``dt`` are left out (see :func:`flatten_tagged`
     and :func:`payload_quarantine`).
     """
-    return flatten_tagged(records).filter(F.col("reason").isNull()).drop("reason")
+    return flatten_tagged(records, keep).filter(F.col("reason").isNull()).drop("reason")
 
 
 def payload_quarantine(landed: DataFrame) -> DataFrame:
@@ -159,6 +161,17 @@ def batch_records(records: DataFrame, runs: DataFrame) -> DataFrame:
             .drop("window_start_utc", "window_end_utc"))
 
 
+def batch_readings(records: DataFrame, runs: DataFrame) -> DataFrame:
+    """The readings of every run's batch, repeated ones included, with the run as ``pipeline_run_id``.
+
+    Each document that some run uses is parsed once, and its readings are then given to all runs of its window.
+    """
+    windows = runs.select(F.col("window_start_utc").alias("request_start_utc"), F.col("window_end_utc").alias("request_end_utc")).distinct()
+    used = records.join(windows, ["request_start_utc", "request_end_utc"], "left_semi")
+    flat = flatten_observations(used, ["request_start_utc", "request_end_utc"])
+    return batch_records(flat, runs).drop("request_start_utc", "request_end_utc")
+
+
 def build_gold(records: DataFrame, runs: DataFrame, keep_fetched_run: bool = False,
                exact_mean: bool = False) -> DataFrame:
     """Every run's gold batch: 21 columns, one row per (pipeline_run_id, geo_id, ts).
@@ -168,12 +181,7 @@ def build_gold(records: DataFrame, runs: DataFrame, keep_fetched_run: bool = Fal
     With ``exact_mean`` the exact mean in stored form is kept as
     ``pm2_5_24h_avg_exact``, for merging into the stored table.
     """
-    paired = batch_records(records, runs)
-    flat = flatten_observations(paired.drop("fetched_run_id") if not keep_fetched_run else paired)
-    if keep_fetched_run:
-        fetched = paired.select("raw_response_id", "pipeline_run_id", "fetched_run_id")
-        flat = flat.join(fetched, ["raw_response_id", "pipeline_run_id"])
-    clustered = flat.repartition("pipeline_run_id", "geo_id")
+    clustered = batch_readings(records, runs).repartition("pipeline_run_id", "geo_id")
     deduped = dedupe_observations(clustered, ("pipeline_run_id", "geo_id", "ts"))
     rolled = (rolling_pm25_sums(deduped, ("pipeline_run_id", "geo_id"), split=False)
               .withColumn("pm2_5_24h_avg", mean_as_double()))

@@ -19,7 +19,7 @@ from airshed.functions.timeutil import request_window, run_id_text
 from airshed.operators import geocoding, ingest, observations
 from airshed.operators.ledger import batch_responses
 from airshed.sources import sinks
-from airshed.sources.gold_table import merge_into_gold_table, path_exists, read_gold_table, write_gold_table
+from airshed.sources.gold_table import merge_into_gold_table, path_exists, read_gold_table, start_gold_table
 from airshed.sources.tables import Tables
 
 SINKS = ("table", "file", "blob")
@@ -65,9 +65,8 @@ class Workspace:
 
 
 def seed_workspace(spark: SparkSession, tables: Tables, ws: Workspace) -> None:
-    """Start a workspace from existing stored tables: the gold table and the coordinate cache."""
-    if not path_exists(spark, ws.gold):
-        write_gold_table(tables.gold_store, ws.gold, dynamic=False)
+    """Start a workspace from existing stored tables: the gold table, whose rows are read in place, and the coordinate cache."""
+    start_gold_table(spark, ws.gold, f"{tables.folder.rstrip('/')}/gold_store.parquet")
     if not path_exists(spark, ws.cache):
         tables.geocode_cache.write.parquet(ws.cache)
 

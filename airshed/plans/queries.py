@@ -427,8 +427,9 @@ def run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     stored = _stored(t)
     runs = _runs(t)
-    batches = observations.build_gold(ingest.raw_records(stored, t.city_registry), runs)
-    return ledger.run_metrics(stored, runs, batches, ledger.run_ledger(t.run_events))
+    readings = observations.batch_readings(ingest.raw_records(stored, t.city_registry), runs)
+    keys = readings.select("pipeline_run_id", "geo_id", "ts").distinct()  # one row of the run's batch each
+    return ledger.run_metrics(stored, runs, keys, ledger.run_ledger(t.run_events))
 
 
 def recent_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -441,10 +442,12 @@ def table_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the registry, the stored responses and the refreshed gold table."""
     t = Tables(spark, folder)
     stored = _stored(t)
-    runs = _runs(t)
-    batches = observations.build_gold(ingest.raw_records(stored, t.city_registry), runs, exact_mean=True)
-    gold = merge.incremental_refresh(t.gold_store, batches, runs, F.current_timestamp())
-    return ledger.table_counts(t.city_registry, stored, gold)
+    readings = observations.batch_readings(ingest.raw_records(stored, t.city_registry), _runs(t))
+    # A refresh keeps every stored row and adds one for each key that only batches have; no row need be built to count them.
+    kept = t.gold_store.select(*merge.KEY)
+    added = readings.select(*merge.KEY).distinct().join(kept, merge.KEY, "left_anti")
+    index = ingest.envelope_index(t.landed_responses, t.city_registry)
+    return ledger.table_counts(t.city_registry, ingest.choose_stored(index), kept.unionByName(added))
 
 
 # ---------------------------------------------------------------- integrity
@@ -570,11 +573,17 @@ def normalize_output(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _documents(gold: DataFrame) -> dict[str, DataFrame]:
-    rendered = views.normalize_output(gold).drop("ts").withColumnRenamed("ts_text", "ts")
-    latest_keys = views.latest_by_city(gold).select("geo_id", "ts")
-    latest = views.normalize_output(gold).join(latest_keys, ["geo_id", "ts"], "left_semi").drop("ts")
-    latest = latest.withColumnRenamed("ts_text", "ts")
-    return {"rows": rendered, "latestByCity": latest, "summary": views.summary(gold)}
+    """The observation rows, the latest row per location, and the summary with its two leaders' whole rows."""
+    def rendered(rows: DataFrame) -> DataFrame:
+        return views.normalize_output(rows).drop("ts").withColumnRenamed("ts_text", "ts")
+
+    def leader(row: DataFrame, name: str) -> DataFrame:
+        served = rendered(row)
+        return served.agg(F.first(F.struct(*served.columns)).alias(name))  # one row, null for an empty table
+
+    summary = (views.summary(gold).drop("highest_risk_geo_id", "worst_pm25_geo_id")
+               .crossJoin(leader(views.highest_risk_city(gold), "highest_risk_city")).crossJoin(leader(views.worst_pm25_city(gold), "worst_pm25_city")))
+    return {"rows": rendered(gold), "latestByCity": rendered(views.latest_by_city(gold)), "summary": summary}
 
 
 def dashboard_payload(spark: SparkSession, folder: str) -> DataFrame:
@@ -589,9 +598,8 @@ def dashboard_payload(spark: SparkSession, folder: str) -> DataFrame:
 def export_json(spark: SparkSession, folder: str) -> DataFrame:
     """Observations, latest rows and summary written as JSON documents; one row per document written."""
     docs = _documents(Tables(spark, folder).gold_store)
-    paths = sinks.export_json(docs, fresh_folder(spark, "json"))
-    counts = [(name, path, spark.read.json(path).count()) for name, path in paths.items()]
-    return spark.createDataFrame(counts, "document string, path string, rows long")
+    written = sinks.export_json(docs, fresh_folder(spark, "json"))
+    return spark.createDataFrame([(name, path, rows) for name, (path, rows) in written.items()], "document string, path string, rows long")
 
 
 # ---------------------------------------------------------------- data quality

@@ -38,11 +38,12 @@ def _write_counted(df: DataFrame, path: str) -> int:
     return int(seen.get.get("rows", 0))
 
 
-def export_json(documents: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write each frame as JSON lines under ``{folder}/{name}``, keeping explicit nulls."""
+def export_json(documents: dict[str, DataFrame], folder: str) -> dict[str, tuple[str, int]]:
+    """Write each frame as JSON lines under ``{folder}/{name}``, keeping explicit nulls; returns the paths and row counts."""
     out = {}
     for name, df in documents.items():
         path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
-        out[name] = path
+        seen = Observation("written")
+        df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("ignoreNullFields", False).json(path)
+        out[name] = path, int(seen.get.get("rows", 0))
     return out

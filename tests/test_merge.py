@@ -74,9 +74,9 @@ def test_one_pass_refresh_equals_sequential_upserts_and_resumes(spark):
     batches.write.parquet(batches_on_disk)
     stored_batches = spark.read.parquet(batches_on_disk)
     gold_table.refresh_gold_table(spark, path, stored_batches, runs.filter("pipeline_run_id = 1"), F.lit(at(80)), 1)
-    assert gold_table.applied_runs(spark, path) == {1}
+    assert {r[0] for r in gold_table.applied_runs(spark, path).collect()} == {1}
     resumed = gold_table.refresh_gold_table(spark, path, stored_batches, runs, F.lit(at(80)), 1)
-    assert gold_table.applied_runs(spark, path) == {1, 2}
+    assert {r[0] for r in gold_table.applied_runs(spark, path).collect()} == {1, 2}
     assert view(resumed) == view(one_pass)
 
 
@@ -89,3 +89,18 @@ def test_rebuild_does_not_depend_on_arrival_order(spark):
     b = merge.rebuild_rolling_history(gold, recs.repartition(5, F.rand(3)).orderBy(F.rand(1)),
                                       F.lit(at(99))).select(*GOLD_CONFORMED)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_a_begun_table_copies_only_the_dates_that_a_merge_touches(spark):
+    from airshed.session import fresh_folder
+
+    source, path = fresh_folder(spark, "source"), fresh_folder(spark, "begun")
+    gold_rows(spark, [dict(geo_id="g", ts=at(h), lat=1, lon=2) for h in (1, 25, 49)]).write.parquet(source)
+    gold_table.start_gold_table(spark, path, source)
+    assert gold_table.read_gold_table(spark, path).count() == 3 and gold_table.date_folders(spark, path) == []
+    batch = gold_rows(spark, [dict(geo_id="g", ts=at(25), pm2_5=7, lat=1, lon=2), dict(geo_id="h", ts=at(26), lat=1, lon=2)]).drop("gold_id", "created_at", "updated_at")
+    for _ in range(2):
+        gold_table.upsert_dates(spark, path, batch, F.lit(at(80)))
+        rows = {(r.geo_id, r.ts.day): (r.gold_id, r.pm2_5) for r in gold_table.read_gold_table(spark, path).collect()}
+        assert rows == {("g", 1): (1, None), ("g", 2): (2, 7), ("h", 2): (4, None), ("g", 3): (3, None)}
+    assert len(gold_table.date_folders(spark, path)) == 1 and spark.read.parquet(source).count() == 3
