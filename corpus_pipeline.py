@@ -24,10 +24,19 @@ def _same_row(docs: DataFrame, found: DataFrame) -> list:
     return [docs["doc_id"].eqNullSafe(found["doc_id"]), F.xxhash64(docs["text"]) == found["text_key"]]
 
 
+def _bundled(docs: DataFrame) -> DataFrame:
+    """Ids and texts, with all columns in one, so that their names can't clash with those that a step adds."""
+    return docs.select("doc_id", "text", F.struct(*(docs[c] for c in docs.columns if c != "text"), F.lit(0).alias("_none")).alias("columns"))
+
+
+def _unbundled(rows: DataFrame, names: list[str]) -> DataFrame:
+    return rows.select(*(F.col("text") if c == "text" else F.col("columns")[c].alias(c) for c in names))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents whose toxicity is below 0.7; the model learns from the folder's ``labels``."""
     model = fit_on(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return score_toxicity(docs, model).where("toxicity < 0.7").select(docs.columns)
+    return _unbundled(score_toxicity(_bundled(docs), model).where("toxicity < 0.7"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,9 +48,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 13 words or more that an earlier document has; other texts stay as they are."""
-    shorter = remove_repeats(docs)
+    shorter = remove_repeats(_bundled(docs))
     text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
-    return shorter.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return _unbundled(shorter.withColumn("text", text), docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
