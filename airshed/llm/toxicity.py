@@ -159,7 +159,7 @@ def _telling(parts: list[Part], ratio: float = 12, chance: float = CHANCE) -> np
     return marks
 
 
-def fit(texts: list[str], toxic: np.ndarray, share: float | None = None, rounds: int = 30) -> Model:
+def fit(texts: list[str] | pa.Array, toxic: np.ndarray, share: float | None = None, rounds: int = 30) -> Model:
     """Fit the field to word labels by gradient steps on its likelihood, then documents' scores to its marginals.
 
     Words of toxic documents are labelled toxic if one of their features is telling. ``share`` is how many of all
@@ -169,7 +169,7 @@ def fit(texts: list[str], toxic: np.ndarray, share: float | None = None, rounds:
     toxic = np.asarray(toxic, bool)
     weights, moves, document = np.zeros(WEIGHTS), np.zeros((2, 2)), np.array([-20.0, 0, 0, 0])
     parts = []
-    for part in slices(pa.array(texts, pa.string())):
+    for part in slices(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())):
         words = find_words(part, NOT_LETTER)
         parts.append(Part(features(part.data, words).astype(np.int32), words.bounds, toxic[part.first : part.last]))
     if not sum(len(p.numbers) for p in parts):
@@ -225,9 +225,24 @@ def fit_on(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     known = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).alias("_toxic"))
     chosen = known.where("_toxic = 1").orderBy(F.xxhash64("_id"), "_id").limit(most).union(known.where("_toxic = 0").orderBy(F.xxhash64("_id"), "_id").limit(most))
     share = known.agg(F.avg("_toxic")).first()[0]
-    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id").limit(2 * most).collect()
-    rows = sorted(rows, key=lambda r: (r["_id"], r["_text"] or ""))
-    return fit([r["_text"] or "" for r in rows], np.array([r["_toxic"] for r in rows], bool), min(share or 0, 0.99))
+    share = min(share or 0, 0.99)
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text")).join(F.broadcast(chosen), "_id").limit(2 * most)
+
+    def fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = [b for b in batches if b.num_rows]
+        if sample:
+            table = pa.Table.from_batches(sample).sort_by([("_id", "ascending"), ("_text", "ascending")]).combine_chunks()
+            texts, toxic = (pa.concat_arrays(table.column(c).chunks) for c in ("_text", "_toxic"))
+            model = fit(texts, toxic.to_numpy(zero_copy_only=False) == 1, share)
+            parts = [model.weights.astype(np.float32), model.moves, model.document]
+            yield pa.RecordBatch.from_arrays([pa.array([p.tobytes()], pa.binary()) for p in parts], list(Model._fields))
+
+    # One task fits the bounded sample, so that the driver holds neither texts nor intermediate results.
+    found = rows.select("_id", "_text", "_toxic").repartition(1).mapInArrow(fitted, ", ".join(f"{f} binary" for f in Model._fields)).collect()
+    if not found:
+        return fit([], np.zeros(0))
+    weights, moves, document = found[0]
+    return Model(np.frombuffer(weights, np.float32), np.frombuffer(moves).reshape(2, 2), np.frombuffer(document))
 
 
 def score_toxicity(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
