@@ -26,7 +26,7 @@ from airshed.session import cut_lineage, fresh_folder
 from airshed.sources import archive, sinks
 from airshed.sources.gold_table import merge_into_gold_table, read_gold_table, refresh_gold_table, write_gold_table
 from airshed.sources.tables import Tables
-from airshed.streaming import continuous
+from airshed.streaming import continuous, snapshot
 
 # ---------------------------------------------------------------- shared steps
 
@@ -646,3 +646,7 @@ def stream_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The gold table kept current from the response stream."""
     return continuous.stream_gold_refresh_folder(spark, folder)
 
+
+def stream_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Every location's latest reading and rolling mean, kept current from the response stream."""
+    return snapshot.stream_snapshot_folder(spark, folder)

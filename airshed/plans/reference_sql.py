@@ -582,6 +582,9 @@ SELECT geo_id, ts, pipeline_run_id, raw_response_id, city_id, city, country_code
        {_dec(_risk(), 'DECIMAL(12,4)')} AS risk_score
 FROM merged"""
 
+STREAM_SNAPSHOT = f"""SELECT {READ_SIDE} FROM ({REBUILD_ROLLING_HISTORY})
+QUALIFY row_number() OVER (PARTITION BY geo_id ORDER BY ts DESC) = 1"""
+
 _ALL = {
     "read_city_csv": READ_CITY_CSV, "normalize_text": NORMALIZE_TEXT, "valid_cities": VALID_CITIES,
     "distinct_cities": DISTINCT_CITIES, "seed_report": SEED_REPORT, "seed_cities": SEED_CITIES,
@@ -605,6 +608,7 @@ _ALL = {
     "pm25_daily_rollup": PM25_DAILY_ROLLUP, "normalize_output": NORMALIZE_OUTPUT,
     "process_run": PROCESS_RUN, "stream_ingest": STREAM_INGEST, "incremental_refresh": INCREMENTAL_REFRESH,
     "rebuild_rolling_history": REBUILD_ROLLING_HISTORY, "stream_gold_refresh": REBUILD_ROLLING_HISTORY,
+    "stream_snapshot": STREAM_SNAPSHOT,
 }
 
 
