@@ -17,7 +17,8 @@ from airshed.functions.scoring import aqi_category as label_aqi
 from airshed.functions.scoring import risk_score as score_risk
 from airshed.functions.timeutil import utc_date
 from airshed.operators import (
-    audit, coverage, episodes, forecast, geocoding, history, ingest, ledger, merge, observations, quality, registry, views,
+    audit, coverage, episodes, forecast, geocoding, history, ingest, ledger, merge, observations, outliers, quality, registry, trend,
+    views,
 )
 from airshed.operators.common import IDENTITY
 from airshed.plans import jobs
@@ -537,6 +538,12 @@ def pm25_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return predicted
 
 
+def pm25_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every location's PM2.5 has been rising or falling over its whole history."""
+    t = Tables(spark, folder)
+    return trend.pm25_trend(merge.pm25_history(t.gold_store, _records(t)))
+
+
 def recent_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Every location's eight newest rows."""
     return views.recent_observations(Tables(spark, folder).gold_store)
@@ -622,6 +629,11 @@ def stale_scores(spark: SparkSession, folder: str) -> DataFrame:
     return quality.stale_scores(Tables(spark, folder).gold_store)
 
 
+def suspect_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored values far outside what their location shows in the surrounding hours."""
+    return outliers.suspect_readings(Tables(spark, folder).gold_store)
+
+
 def split_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Cities whose readings are spread over several location keys."""
     t = Tables(spark, folder)

@@ -585,6 +585,28 @@ FROM merged"""
 STREAM_SNAPSHOT = f"""SELECT {READ_SIDE} FROM ({REBUILD_ROLLING_HISTORY})
 QUALIFY row_number() OVER (PARTITION BY geo_id ORDER BY ts DESC) = 1"""
 
+SUSPECT_READINGS = f"""WITH measured AS (
+  UNPIVOT (SELECT gold_id, geo_id, ts, {', '.join(f'CAST({m} * 10000 AS BIGINT) AS {m}' for m in MEASURES)} FROM gold_store)
+  ON {', '.join(MEASURES)} INTO NAME measure VALUE v),
+near AS (
+  SELECT a.gold_id, a.geo_id, a.ts, a.measure, a.v, median(b.v) AS usual, list(b.v) AS others
+  FROM measured a JOIN measured b ON a.geo_id = b.geo_id AND a.measure = b.measure AND a.ts <> b.ts
+   AND b.ts BETWEEN a.ts - INTERVAL 12 HOUR AND a.ts + INTERVAL 12 HOUR
+  GROUP BY ALL HAVING count(*) >= 12),
+judged AS (SELECT *, list_aggregate(list_transform(others, lambda x: abs(x - usual)), 'median') AS spread FROM near)
+SELECT geo_id, ts, measure, CAST(v / 10000 AS DECIMAL(12,4)) AS value, usual / 10000 AS usual, spread / 10000 AS spread
+FROM judged WHERE spread > 0 AND abs(v - usual) > 10 * spread"""
+
+PM25_TREND = f"""WITH units AS (
+  SELECT geo_id, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, CAST(pm2_5 * 10000 AS BIGINT) AS u
+  FROM ({REBUILD_ROLLING_HISTORY}) WHERE pm2_5 IS NOT NULL),
+levels AS (
+  SELECT geo_id, day, sign(sum(u)) * ((2 * abs(sum(u)) + count(*)) // (2 * count(*))) AS level FROM units GROUP BY ALL)
+SELECT a.geo_id, CAST(count(DISTINCT a.day) + 1 AS INTEGER) AS days, min(a.day) AS first_day, max(b.day) AS last_day,
+       median((b.level - a.level) / ((b.day - a.day) * 10000.0::DOUBLE)) AS trend_per_day,
+       avg(CASE WHEN b.level > a.level THEN 1 WHEN b.level = a.level THEN 0.5 ELSE 0 END) AS rising_share
+FROM levels a JOIN levels b ON a.geo_id = b.geo_id AND a.day < b.day GROUP BY a.geo_id"""
+
 _ALL = {
     "read_city_csv": READ_CITY_CSV, "normalize_text": NORMALIZE_TEXT, "valid_cities": VALID_CITIES,
     "distinct_cities": DISTINCT_CITIES, "seed_report": SEED_REPORT, "seed_cities": SEED_CITIES,
@@ -608,7 +630,7 @@ _ALL = {
     "pm25_daily_rollup": PM25_DAILY_ROLLUP, "normalize_output": NORMALIZE_OUTPUT,
     "process_run": PROCESS_RUN, "stream_ingest": STREAM_INGEST, "incremental_refresh": INCREMENTAL_REFRESH,
     "rebuild_rolling_history": REBUILD_ROLLING_HISTORY, "stream_gold_refresh": REBUILD_ROLLING_HISTORY,
-    "stream_snapshot": STREAM_SNAPSHOT,
+    "stream_snapshot": STREAM_SNAPSHOT, "suspect_readings": SUSPECT_READINGS, "pm25_trend": PM25_TREND,
 }
 
 
