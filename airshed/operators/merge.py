@@ -24,6 +24,8 @@ from airshed.session import cut_lineage
 KEY = ["geo_id", "ts"]
 STORED_ORDER = [f.name for f in GOLD_STORE.fields]
 VALUE_COLUMNS = [c for c in GOLD_CONFORMED if c not in KEY]
+# What a stored reading says itself; the other columns are derived.
+TAKEN = ["pipeline_run_id", "raw_response_id", "city_id", "city", "country_code", "lat", "lon", "aqi", *MEASURES]
 
 
 def touched_dates(batch: DataFrame) -> DataFrame:
@@ -123,13 +125,12 @@ def pm25_history(gold: DataFrame, records: DataFrame) -> DataFrame:
     return last_by(readings.unionByName(stored), KEY, ["raw_response_id", "pos"], ["pm2_5"])
 
 
-def rebuild_rolling_history(gold: DataFrame, records: DataFrame, as_of: Column) -> DataFrame:
-    """Stored gold merged with every stored reading, means recomputed over the merged history.
+def merged_history(gold: DataFrame, records: DataFrame) -> DataFrame:
+    """Stored gold merged with every stored reading, before anything is derived from the measures.
 
     A key present in the deduplicated readings takes that reading (ids, city
-    fields, AQI and measures, the fetching run as ``pipeline_run_id``). Then the
-    rolling mean, category and score are recomputed for every row over its
-    location's whole merged series. The result does not depend on arrival order.
+    fields, AQI and measures, the fetching run as ``pipeline_run_id``) and has
+    ``_hit`` set. ``gold_id`` and ``created_at`` are null for keys new to gold.
     """
     from airshed.operators.observations import flatten_observations
 
@@ -140,18 +141,19 @@ def rebuild_rolling_history(gold: DataFrame, records: DataFrame, as_of: Column)
     g = gold.select(*STORED_ORDER).alias("g")
     joined = g.join(r, KEY, "full_outer")
     hit = F.coalesce(F.col("r._r"), F.lit(False))
-    taken = ["pipeline_run_id", "raw_response_id", "city_id", "city", "country_code", "lat", "lon", "aqi",
-             *MEASURES]
 
     def pick(c: str) -> Column:
         return F.when(hit, F.col(f"r.{c}")).otherwise(F.col(f"g.{c}").cast(r.schema[c].dataType)).alias(c)
 
-    rows = joined.select(F.col("g.gold_id").alias("gold_id"), *KEY, *[pick(c) for c in taken],
-                         F.col("g.created_at").alias("created_at"), hit.alias("_hit"),
-                         F.col("g.updated_at").alias("_old_updated"))
+    return joined.select(F.col("g.gold_id").alias("gold_id"), *KEY, *[pick(c) for c in TAKEN],
+                         F.col("g.created_at").alias("created_at"), hit.alias("_hit"))
+
+
+def derive_history(rows: DataFrame, gold: DataFrame, as_of: Column) -> DataFrame:
+    """Gold rows in stored form from a merged history: rolling mean, category and score of every row, ids for new ones."""
     rolled = rolling_pm25_sums(cut_lineage(rows), ("geo_id",))
     scored = rolled.select(
-        "gold_id", *KEY, *taken[:-len(MEASURES)],
+        "gold_id", *KEY, *TAKEN[:-len(MEASURES)],
         *[stored_decimal(m).alias(m) for m in MEASURES],
         mean_as_stored().alias("pm2_5_24h_avg"),
         aqi_category("aqi").alias("aqi_category"),
@@ -163,3 +165,12 @@ def rebuild_rolling_history(gold: DataFrame, records: DataFrame, as_of: Column)
     fresh = with_new_ids(scored.filter(F.col("gold_id").isNull()).drop("gold_id"), KEY, top, "gold_id")
     kept = scored.filter(F.col("gold_id").isNotNull())
     return kept.select(*STORED_ORDER).unionByName(fresh.select(*STORED_ORDER))
+
+
+def rebuild_rolling_history(gold: DataFrame, records: DataFrame, as_of: Column) -> DataFrame:
+    """Stored gold merged with every stored reading, means recomputed over the merged history.
+
+    The rolling mean, category and score are recomputed for every row over its
+    location's whole merged series. The result does not depend on arrival order.
+    """
+    return derive_history(merged_history(gold, records), gold, as_of)

@@ -39,6 +39,10 @@ class Workspace:
     def gold(self) -> str:
         return f"{self.root}/air_pollution_gold"
 
+    @property
+    def changed_keys(self) -> str:
+        return f"{self.root}/changed_location_keys"
+
     @property
     def cache(self) -> str:
         return f"{self.root}/geocoding_cache"

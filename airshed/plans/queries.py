@@ -17,8 +17,8 @@ from airshed.functions.scoring import aqi_category as label_aqi
 from airshed.functions.scoring import risk_score as score_risk
 from airshed.functions.timeutil import utc_date
 from airshed.operators import (
-    audit, coverage, episodes, forecast, geocoding, history, ingest, ledger, merge, observations, outliers, quality, registry, trend,
-    views,
+    audit, coverage, episodes, forecast, geocoding, grid, history, ingest, ledger, locations, merge, observations, outliers, quality,
+    registry, trend, views,
 )
 from airshed.operators.common import IDENTITY
 from airshed.plans import jobs
@@ -319,6 +319,19 @@ def rebuild_rolling_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_gold_table(spark, ws.gold).select(*GOLD_CONFORMED)
 
 
+def unify_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """The rebuilt history with one location and one series per city, written as a new gold table; changed keys are listed beside it."""
+    t = Tables(spark, folder)
+    as_of = t.landed_responses.agg(F.max("fetched_at")).first()[0]
+    rows = cut_lineage(merge.merged_history(t.gold_store, _records(t)))
+    coordinates = geocoding.refresh_geocodes(t.city_registry, t.geocode_cache, t.geocode_replies)
+    places = cut_lineage(locations.city_locations(rows, t.city_registry, coordinates))
+    ws = jobs.Workspace(fresh_folder(spark, "unified"))
+    locations.changed_keys(rows, places).write.parquet(ws.changed_keys)
+    write_gold_table(merge.derive_history(locations.unify_locations(rows, places), t.gold_store, F.lit(as_of)), ws.gold, dynamic=False)
+    return read_gold_table(spark, ws.gold).select(*GOLD_CONFORMED)
+
+
 def gold_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every version of every gold row over all runs, written as a table by date."""
     t = Tables(spark, folder)
@@ -544,6 +557,11 @@ def pm25_trend(spark: SparkSession, folder: str) -> DataFrame:
     return trend.pm25_trend(merge.pm25_history(t.gold_store, _records(t)))
 
 
+def pm25_map(spark: SparkSession, folder: str) -> DataFrame:
+    """PM2.5 around the locations, hour by hour, on a grid of 1 by 1 degree cells."""
+    return grid.pm25_map(Tables(spark, folder).gold_store)
+
+
 def recent_observations(spark: SparkSession, folder: str) -> DataFrame:
     """Every location's eight newest rows."""
     return views.recent_observations(Tables(spark, folder).gold_store)

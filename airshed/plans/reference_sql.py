@@ -607,6 +607,33 @@ SELECT a.geo_id, CAST(count(DISTINCT a.day) + 1 AS INTEGER) AS days, min(a.day)
        avg(CASE WHEN b.level > a.level THEN 1 WHEN b.level = a.level THEN 0.5 ELSE 0 END) AS rising_share
 FROM levels a JOIN levels b ON a.geo_id = b.geo_id AND a.day < b.day GROUP BY a.geo_id"""
 
+UNIFY_LOCATIONS = f"""WITH hist AS ({REBUILD_ROLLING_HISTORY}),
+coords AS ({REFRESH_GEOCODES}),
+last_row AS (SELECT city_id, city, country_code, lat, lon, geo_id FROM hist
+             QUALIFY row_number() OVER (PARTITION BY city_id ORDER BY ts DESC, geo_id) = 1),
+next_run AS (SELECT city_id, r.city, r.country_code, c.lat, c.lon,
+                    {_key('r.city', 'r.country_code', 'c.lat', 'c.lon')} AS geo_id
+             FROM coords c JOIN city_registry r USING (city_id) WHERE c.lat IS NOT NULL AND c.lon IS NOT NULL),
+places AS (SELECT * FROM next_run UNION ALL SELECT * FROM last_row WHERE city_id NOT IN (SELECT city_id FROM next_run)),
+fetched AS (SELECT geo_id, ts FROM ({DEDUPE_OBSERVATIONS})),
+moved AS (SELECT p.geo_id, h.ts, h.pipeline_run_id, h.raw_response_id, h.city_id, p.city, p.country_code, p.lat, p.lon,
+                 {', '.join(f'h.{c}' for c in ['aqi', *MEASURES, 'aqi_category', 'risk_score'])}
+          FROM hist h JOIN places p USING (city_id) LEFT JOIN fetched f ON f.geo_id = h.geo_id AND f.ts = h.ts
+          QUALIFY row_number() OVER (PARTITION BY p.geo_id, h.ts ORDER BY f.geo_id IS NULL, h.raw_response_id DESC NULLS LAST, h.geo_id) = 1)
+SELECT geo_id, ts, pipeline_run_id, raw_response_id, city_id, city, country_code, lat, lon, aqi, {', '.join(MEASURES)},
+       {_rolling_stored('geo_id')} AS pm2_5_24h_avg, aqi_category, risk_score
+FROM moved"""
+
+PM25_MAP = """WITH cells AS (SELECT a.range + 0.5 AS cell_lat, o.range + 0.5 AS cell_lon FROM range(-90, 90) a, range(-180, 180) o),
+places AS (SELECT DISTINCT lat, lon FROM gold_store),
+away AS (SELECT lat, lon, cell_lat, cell_lon, 2 * 6371 * asin(sqrt(least(1, sin(radians(cell_lat - lat) / 2) ** 2
+                + cos(radians(lat)) * cos(radians(cell_lat)) * sin(radians(cell_lon - lon) / 2) ** 2))) AS km
+         FROM places, cells WHERE abs(cell_lat - lat) < 2)
+SELECT CAST(cell_lat AS DECIMAL(4,1)) AS cell_lat, CAST(cell_lon AS DECIMAL(4,1)) AS cell_lon, ts, count(*) AS readings,
+       sum(CAST(pm2_5 AS DOUBLE) / greatest(km, 1) ** 2) / sum(1 / greatest(km, 1) ** 2) AS pm2_5_estimate
+FROM gold_store JOIN away USING (lat, lon) WHERE km <= 200 AND pm2_5 IS NOT NULL AND ts IS NOT NULL
+GROUP BY ALL"""
+
 _ALL = {
     "read_city_csv": READ_CITY_CSV, "normalize_text": NORMALIZE_TEXT, "valid_cities": VALID_CITIES,
     "distinct_cities": DISTINCT_CITIES, "seed_report": SEED_REPORT, "seed_cities": SEED_CITIES,
@@ -631,6 +658,7 @@ _ALL = {
     "process_run": PROCESS_RUN, "stream_ingest": STREAM_INGEST, "incremental_refresh": INCREMENTAL_REFRESH,
     "rebuild_rolling_history": REBUILD_ROLLING_HISTORY, "stream_gold_refresh": REBUILD_ROLLING_HISTORY,
     "stream_snapshot": STREAM_SNAPSHOT, "suspect_readings": SUSPECT_READINGS, "pm25_trend": PM25_TREND,
+    "unify_locations": UNIFY_LOCATIONS, "pm25_map": PM25_MAP,
 }
 
 
