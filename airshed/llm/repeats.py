@@ -1,9 +1,10 @@
 """Remove passages that an earlier document already has.
 
 The suffixes of all documents form a tree, of which only the nodes 13 words deep matter: two suffixes meet there if
-their next 13 words are the same. Suffixes are parted by the leading bits of a hash of these words, as many bits as
-keep a group within a task's memory, and each group is sorted to find its nodes and the smallest document of each.
-Runs of neighbouring suffixes that end in such nodes are the maximal repeats.
+their next 13 words are the same. Suffixes are parted by a prefix, the leading bits of a hash of these words. The
+prefix is lengthened step by step until a group stands for ``GROUP_BYTES`` of text, so a group fits in a task's memory
+however large the corpus is. Each group is sorted to find its nodes and the smallest document of each. Runs of
+neighbouring suffixes that end in such nodes are the maximal repeats.
 """
 
 from __future__ import annotations
@@ -20,6 +21,14 @@ from airshed.llm.words import covered_words, find_words, mix, slices, sums_betwe
 
 #: Suffixes that a task sorts at once before it sends them on, by bytes of text.
 SORTED_BYTES = 4 << 20
+#: Text behind one group of suffixes: some 24 MB of hashes and documents, for words of six bytes.
+GROUP_BYTES = 8 << 20
+#: Text behind one task, which goes through its groups one by one.
+TASK_BYTES = 256 << 20
+#: Bits that a prefix grows by in one shuffle. More would cut the suffixes of a slice into rows of a few each.
+STEP_BITS = 14
+#: Suffixes that a task sorts at once when their prefixes are lengthened.
+SORTED_AGAIN = 4 << 20
 LAST = 2**63 - 1
 GROUPED = "bucket long, suffixes binary, documents binary, doc_id long, text_key long, runs binary"
 FOUND = "doc_id long, text_key long, runs binary, suffixes binary"
@@ -43,9 +52,50 @@ def _least(hashes: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return order, first, least, np.repeat(least, np.diff(np.append(first, len(order))))
 
 
+def _parted(hashes: np.ndarray, docs: np.ndarray, bits: int) -> pa.RecordBatch:
+    """Ascending hashes and their documents, one row for each prefix of ``bits`` bits."""
+    prefixes = hashes >> np.uint64(64 - bits)
+    first = np.flatnonzero(np.concatenate([[True], prefixes[1:] != prefixes[:-1]]))
+    edges = np.append(first, len(hashes))
+    parts = [pa.array([_planes(x[a:b]) for a, b in zip(edges[:-1], edges[1:])], pa.binary()) for x in (hashes, docs)]
+    none = pa.nulls(len(first), pa.int64())
+    return pa.RecordBatch.from_arrays([pa.array(prefixes[first].view(np.int64)), *parts, none, none, pa.nulls(len(first), pa.binary())], _names(GROUPED))
+
+
+def _names(schema: str) -> list[str]:
+    return [f.split()[0] for f in schema.split(", ")]
+
+
+def _lengthened(groups: DataFrame, tasks: int, bits: int) -> DataFrame:
+    """The same suffixes under prefixes of ``bits`` bits; those of one shorter prefix are brought into one of ``tasks`` tasks first."""
+
+    def sorted_again(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        hashes, docs = (np.concatenate(x) for x in zip(*held))
+        order = np.argsort(hashes)
+        return _parted(hashes[order], docs[order], bits)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            found = batch.filter(pc.is_valid(batch["runs"]))
+            if len(found):
+                yield found
+            for a, b in zip(batch["suffixes"], batch["documents"]):
+                if a.is_valid:
+                    held.append((_values(a.as_py(), np.uint64), _values(b.as_py(), np.int64)))
+                    size += len(held[-1][0])
+                    if size >= SORTED_AGAIN:
+                        yield sorted_again(held)
+                        held, size = [], 0
+        if held:
+            yield sorted_again(held)
+
+    return groups.repartition(tasks, "bucket").mapInArrow(cut, GROUPED)
+
+
 def _suffixes(docs: DataFrame, size: int, bits: int) -> DataFrame:
     """Groups of suffixes, one entry per distinct 13 words and task, and what is repeated within the task already."""
-    names = [f.split()[0] for f in GROUPED.split(", ")]
+    names = _names(GROUPED)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,19 +121,14 @@ def _suffixes(docs: DataFrame, size: int, bits: int) -> DataFrame:
                     packed = [runs[a:b].astype("<i8").tobytes() for a, b in zip(edges[:-1], edges[1:])]
                     none = pa.nulls(len(rows), pa.binary())
                     yield pa.RecordBatch.from_arrays([pa.array(mix(ids[rows].view(np.uint64)).view(np.int64) & ((1 << bits) - 1)), none, none, pa.array(ids[rows]), pa.array(keys[rows]), pa.array(packed, pa.binary())], names)
-                hashes = found.hashes[order[first]]
-                edges = np.searchsorted(hashes >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
-                filled = np.flatnonzero(np.diff(edges))
-                parts = [[_planes(x[edges[g] : edges[g + 1]]) for g in filled] for x in (hashes, least)]
-                none = pa.nulls(len(filled), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(filled), *(pa.array(p, pa.binary()) for p in parts), none, none, pa.nulls(len(filled), pa.binary())], names)
+                yield _parted(found.hashes[order[first]], least, bits)
 
     return docs.select("doc_id", "text_key", "text").mapInArrow(cut, GROUPED)
 
 
 def _repeated(table: pa.Table) -> pa.Table:
     """Of one group: the suffixes that also start in a smaller document, by document; earlier findings pass through."""
-    names = [f.split()[0] for f in FOUND.split(", ")]
+    names = _names(FOUND)
     known = table.filter(pc.is_valid(table["runs"])).select(["doc_id", "text_key", "runs"])
     out = [known.append_column("suffixes", pa.nulls(len(known), pa.binary()))]
     blobs = [(a, b) for a, b in zip(table["suffixes"].to_pylist(), table["documents"].to_pylist()) if a]
@@ -109,11 +154,18 @@ def remove_repeats(docs: DataFrame, size: int = 13, id_col: str = "doc_id", text
     rows without an id come last.
     """
     session, columns = docs.sparkSession, docs.columns
-    bits = max(8, (4 * int(session.conf.get("spark.sql.shuffle.partitions"))).bit_length())
+    size_of_all = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    bits = max(8, (size_of_all // GROUP_BYTES).bit_length())
+    tasks = max(int(session.conf.get("spark.sql.shuffle.partitions")), size_of_all // TASK_BYTES)
     keys = {"_id": F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)), "_key": F.xxhash64(text_col)}
     keyed = docs.withColumns(keys)
     narrow = keyed.select(F.col("_id").alias("doc_id"), F.col("_key").alias("text_key"), F.col(text_col).alias("text"))
-    found = _suffixes(narrow, size, bits).groupBy("bucket").applyInArrow(_repeated, FOUND)
+    reached = min(bits, STEP_BITS)
+    groups = _suffixes(narrow, size, reached)
+    while reached < bits:
+        reached = min(bits, reached + STEP_BITS)
+        groups = _lengthened(groups, tasks, reached)
+    found = groups.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_repeated, FOUND)
     found = found.groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_set(F.when(F.col("runs").isNotNull(), F.struct("text_key", "runs"))).alias("_runs"), F.collect_list("suffixes").alias("_suffixes"))
     joined = keyed.join(found, "_id", "left").select(F.col(text_col).alias("_text"), "_key", "_runs", "_suffixes", *docs.columns)

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.llm import language_model, tokens, toxicity
+from airshed.llm import language_model, repeats, tokens, toxicity
 from airshed.llm.components import connected_components
 from airshed.llm.near_duplicates import near_duplicates
 from airshed.llm.packing import pack_documents
@@ -119,7 +119,10 @@ def test_components_of_a_long_path(spark):
     assert {(r.node, r.root) for r in connected_components(links, "a", "b").collect()} == {(i, 0) for i in range(1, 41)}
 
 
-def test_removed_passages_equal_all_windows(docs):
+@pytest.mark.parametrize("group_bytes, step_bits", [(repeats.GROUP_BYTES, repeats.STEP_BITS), (1, 5)])
+def test_removed_passages_equal_all_windows(docs, monkeypatch, group_bytes, step_bits):
+    monkeypatch.setattr(repeats, "GROUP_BYTES", group_bytes)
+    monkeypatch.setattr(repeats, "STEP_BITS", step_bits)
     words = [WORD.findall(t or "") for t in TEXTS]
     first = {}
     for i, w in enumerate(words):
