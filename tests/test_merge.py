@@ -104,3 +104,18 @@ def test_a_begun_table_copies_only_the_dates_that_a_merge_touches(spark):
         rows = {(r.geo_id, r.ts.day): (r.gold_id, r.pm2_5) for r in gold_table.read_gold_table(spark, path).collect()}
         assert rows == {("g", 1): (1, None), ("g", 2): (2, 7), ("h", 2): (4, None), ("g", 3): (3, None)}
     assert len(gold_table.date_folders(spark, path)) == 1 and spark.read.parquet(source).count() == 3
+
+
+def test_a_refresh_rewrites_a_date_once_however_many_runs_wait(spark, monkeypatch):
+    recs, _ = _two_runs(spark)
+    runs = spark.range(1, 2501).select(
+        F.col("id").alias("pipeline_run_id"), F.lit(at(0)).alias("window_start_utc"), F.lit(at(72)).alias("window_end_utc"),
+        (F.lit(at(80)) + F.make_dt_interval(secs=F.col("id"))).alias("started_at"))
+    path = tempfile.mkdtemp(prefix="gold-")
+    obs.build_gold(recs, runs.filter("pipeline_run_id in (1, 1500, 2500)"), exact_mean=True).write.parquet(f"{path}/batches")
+    merges, upsert = [], gold_table.upsert_dates
+    monkeypatch.setattr(gold_table, "upsert_dates", lambda *a: merges.append(1) or upsert(*a))
+    table = gold_table.refresh_gold_table(spark, f"{path}/table", spark.read.parquet(f"{path}/batches"), runs, F.lit(at(80)))
+    assert len(merges) == 1
+    assert {r[0] for r in table.select("pipeline_run_id").distinct().collect()} == {2500}
+    assert gold_table.applied_runs(spark, f"{path}/table").count() == 2500
