@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.payload import numeric_leaf, with_payload
+from airshed.functions.payload import with_payload
 from airshed.functions.scoring import aqi_category, risk_score, stored_decimal
 from airshed.operators.common import first_by, last_by, require_columns
 from airshed.operators.series import along_series
@@ -29,12 +29,14 @@ ROLLING_ROWS = 24
 def _items(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per list element with its 0-based position and parsed leaves."""
     parsed = with_payload(records.select(*keep, "payload_json")).select(*keep, "_p")
-    return parsed.select(*keep, "_p.valid", F.posexplode("_p.list").alias("pos", "_item"))
+    # Outer: for a plain explode Spark adds a filter on the list's size, which parses every document a second time.
+    return (parsed.select(*keep, "_p.valid", F.posexplode_outer("_p.list").alias("pos", "_item"))
+            .filter(F.col("pos").isNotNull()))
 
 
 def _dt_seconds(item: Column) -> Column:
     """``dt`` as whole epoch seconds, the fraction dropped toward zero; null when unusable or outside years 1 to 9999."""
-    seconds = numeric_leaf(item["dt"]).try_cast("long")
+    seconds = item["dt"].try_cast("long")
     return F.when(seconds.between(-62_135_596_800, 253_402_300_799), seconds)
 
 
@@ -44,8 +46,8 @@ def flatten_tagged(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     ``keep`` names further columns of the records to keep."""
     items = _items(records, [*PARENT, *keep])
     dt = _dt_seconds(F.col("_item"))
-    aqi = numeric_leaf(F.col("_item.main.aqi")).try_cast("int")
-    measures = [numeric_leaf(F.col(f"_item.components.{m}")).alias(m) for m in MEASURES]
+    aqi = F.col("_item.main.aqi").try_cast("int")
+    measures = [F.col(f"_item.components.{m}").alias(m) for m in MEASURES]
     return (items.withColumn("_dt", dt)
             .select("raw_response_id", F.col("pos").cast("int").alias("pos"), "pipeline_run_id", "city_id",
                     "city", "country_code", "lat", "lon", "geo_id",

@@ -165,3 +165,14 @@ def test_text_after_a_document_and_times_out_of_range_are_refused(spark):
     reasons = {r.envelope_id: r.reason for r in obs.payload_quarantine(rows).collect()}
     assert reasons == {1: "invalid_json", 2: "invalid_json", 3: "invalid_json", 4: "invalid_json", 5: "missing_dt"}
     assert obs.flatten_observations(records(spark, list(enumerate(docs)))).count() == 0
+
+
+def test_each_document_is_parsed_once_whether_its_numbers_are_quoted_or_not(spark):
+    plain = payload(item(at(0), 1, pm2_5=1.5, co=None), item(at(1), 2, pm2_5=2))
+    mixed = payload({"dt": "3600", "main": {"aqi": "2"}, "components": {"pm2_5": "1.5", "co": "NaN", "no": True, "o3": ""}}, item(at(1), 2, pm2_5=2))
+    flat = obs.flatten_observations(records(spark, [(1, plain), (2, mixed)]))
+    below = flat._jdf.queryExecution().optimizedPlan().toString().split("Generate", 1)[1]
+    assert "Filter" not in below
+    rows = {(r.raw_response_id, r.pos): (r.aqi, r.pm2_5, r.co, r.no, r.o3) for r in flat.collect()}
+    assert rows == {(1, 0): (1, 1.5, None, None, None), (1, 1): (2, 2.0, None, None, None),
+                    (2, 0): (2, 1.5, None, None, None), (2, 1): (2, 2.0, None, None, None)}
