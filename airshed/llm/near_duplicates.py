@@ -23,6 +23,7 @@ BAND = 4
 BASE = 1.001
 RATE = 20.0
 TOP = 2**16 - 1
+PAIRS = 512
 SEEDS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, (2, REGISTERS), np.uint64)
 SEEDS[1] |= np.uint64(1)
 
@@ -91,16 +92,22 @@ def sketch_documents(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select("doc_id", "text_key", "text").mapInArrow(sketched, schema)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of ``PAIRS`` rows at most, so that what is worked out for each pair stays small."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAIRS):
+            yield batch.slice(start, PAIRS)
+
+
 def _plausible(pairs: DataFrame, least: float) -> DataFrame:
     """Pairs whose registers don't rule out a similarity of ``least`` by more than five standard errors."""
     floor = least - 5 * np.sqrt(least * (1 - least) / REGISTERS)
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, REGISTERS) for c in ("ra", "rb"))
-                ok = likely_similarity(a, b, *(batch.column(c).to_numpy().astype(float) for c in ("na", "nb"))) >= floor
-                yield batch.select(["a", "b"]).filter(pa.array(ok))
+        for batch in _parts(batches):
+            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), "<u2").reshape(-1, REGISTERS) for c in ("ra", "rb"))
+            ok = likely_similarity(a, b, *(batch.column(c).to_numpy().astype(float) for c in ("na", "nb"))) >= floor
+            yield batch.select(["a", "b"]).filter(pa.array(ok))
 
     return pairs.select("a", "b", "ra", "rb", "na", "nb").mapInArrow(judged, "a long, b long")
 
@@ -109,7 +116,7 @@ def _confirmed(pairs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """Pairs whose full shingle sets are similar enough."""
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             order = pa.array(np.arange(2 * batch.num_rows).reshape(2, -1).T.ravel())
             both = pa.concat_arrays([batch.column("ta"), batch.column("tb")]).take(order)
             sets = [hashes[s:e] for _, _, hashes, bounds in _shingles(both, shingle) for s, e in zip(bounds[:-1], bounds[1:])]
@@ -147,35 +154,45 @@ def _pivots(members: DataFrame, most: int) -> DataFrame:
     return first.select("band", F.col("pivot.id").alias("pivot"), F.col("pivot.root").alias("pivot_root"), F.col("pivot.n").alias("pivot_n"), F.col("pivot.reach").alias("pivot_reach"))
 
 
-def _within_reach(members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Lower each class's ``reach``, the largest set it can still be similar enough to, by the shingles it can share.
+def _by_rare_shingles(members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Deal classes into buckets anew, by the rarest shingles that they can share with a class of another group.
 
-    Only shingles that a class of another group has too can be shared. If two sets of n and m shingles share s, they are
-    ``percent`` alike or more only if ``percent * (n + m) <= (100 + percent) * s``.
+    With shingles ordered from rare to frequent, the first that two sets share has all others behind it. So two sets of n
+    and m shingles can be ``percent`` alike only if ``percent * (n + m) <= (100 + percent) * left`` holds in both, where
+    ``left`` counts the shareable shingles from that one on. ``reach`` is the largest m for which it does. Copies of
+    one text that were edited too much to be alike have their edits first, and no longer meet in what they all copied.
     """
-    schema = "id long, root long, shingle long"
+    schema = "id long, root long, n long, shingle long"
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, last, hashes, bounds in _shingles(batch.column(2), shingle):
-                rows = np.repeat(np.arange(first, last), np.diff(bounds))
-                yield pa.RecordBatch.from_arrays([*(batch.column(c).take(pa.array(rows)) for c in (0, 1)), pa.array(hashes.view(np.int64))], ["id", "root", "shingle"])
+            for first, last, hashes, bounds in _shingles(batch.column(3), shingle):
+                rows = pa.array(np.repeat(np.arange(first, last), np.diff(bounds)))
+                yield pa.RecordBatch.from_arrays([*(batch.column(c).take(rows) for c in (0, 1, 2)), pa.array(hashes.view(np.int64))], ["id", "root", "n", "shingle"])
 
-    held = members.select("id", "root").distinct().join(texts, "id").select("id", "root", "text").mapInArrow(listed, schema)
+    held = members.select("id", "root", "n").distinct().join(texts, "id").select("id", "root", "n", "text").mapInArrow(listed, schema)
     held = saved(held, "shingles")
-    elsewhere = held.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("shingle")
-    shared = held.join(elsewhere, "shingle").groupBy("id").agg(F.count("*").alias("shared"))
-    reach = F.floor(F.col("shared") * (100 + percent) / percent - F.col("n"))
-    return members.join(shared, "id").withColumn("reach", F.least("reach", reach)).drop("shared")
+    elsewhere = held.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("holders")).where("low < high")
+    left = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("holders"), "shingle"))
+    reach = F.floor(left * (100 + percent) / percent - F.col("n")).alias("reach")
+    dealt = held.join(elsewhere.select("shingle", "holders"), "shingle").select(F.col("shingle").alias("band"), "id", "root", "n", reach)
+    return dealt.where(F.col("reach") * 100 >= F.col("n") * percent)
+
+
+def _unsettled(members: DataFrame) -> DataFrame:
+    """Classes in buckets that hold different groups, if the bucket's smallest set is within their reach."""
+    mixed = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("n").alias("least")).where("low < high")
+    return saved(members.join(mixed.select("band", "least"), "band").where("least <= reach").drop("least"), "members")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose sets of ``shingle``-word runs (A-Z lower-cased) are ``percent`` per cent alike or more.
 
     Documents of one shingle set form a class, and only classes are compared. Within a band's bucket, the best connected
-    class is compared with all others; later rounds take 16, 4096, ... such pivots, and only where a bucket still holds
-    different groups, until none is left. So large groups cost one comparison per member, and no pair that shares a
-    bucket is skipped unless its classes are already in one group, or share too few shingles by count (:func:`_within_reach`).
+    class is compared with all others. Classes of buckets that still hold different groups are then dealt anew, by rare
+    shingles (:func:`_by_rare_shingles`), and later rounds take 16, 4096, ... pivots of each bucket until none holds
+    different groups. So large groups cost one comparison per member, and no pair that shares a band is skipped unless
+    its classes are already in one group, or share too few shingles by count.
     A pair at the threshold meets in no band once in 190,000.
 
     Returns one row per input row: ``doc_id``, ``text_key`` (a hash that tells rows of one id apart), ``n_shingles``,
@@ -194,8 +211,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col
     texts = links = groups = None
     pivots = 1
     while True:
-        unsettled = members.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.min("n").alias("least")).where("low < high").select("band", "least")
-        members = saved(members.join(unsettled, "band").where("least <= reach").drop("least"), "members")
+        members = _unsettled(members)
         if members.isEmpty():
             break
         if texts is None:
@@ -212,7 +228,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 75, id_col
         members = members.join(first.select("band", F.col("pivot").alias("id")), ["band", "id"], "left_anti").drop("root")
         members = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
         if pivots == 1:
-            members = _within_reach(members, texts, shingle, percent)
+            members = _by_rare_shingles(_unsettled(members), texts, shingle, percent)
         # A few more pivots link what the first ones missed of a group; after them, few pairs are left to be linked.
         pivots *= 16 if pivots == 1 else 256
 
