@@ -119,3 +119,13 @@ def test_a_refresh_rewrites_a_date_once_however_many_runs_wait(spark, monkeypatc
     assert len(merges) == 1
     assert {r[0] for r in table.select("pipeline_run_id").distinct().collect()} == {2500}
     assert gold_table.applied_runs(spark, f"{path}/table").count() == 2500
+
+
+def test_gold_table_has_one_file_for_each_small_date(spark, tmp_path):
+    ts = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") * 3600)
+    rows = spark.range(0, 480, 1, 8).repartition(8).withColumn("ts", ts)
+    gold_table.write_gold_table(rows, str(tmp_path / "gold"), dynamic=False)
+    folders = list((tmp_path / "gold").glob("*=*"))
+    assert len(folders) == 21
+    assert all(len(list(folder.glob("*.parquet"))) == 1 for folder in folders)
+    assert spark.read.parquet(str(tmp_path / "gold")).count() == 480
