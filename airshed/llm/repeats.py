@@ -168,7 +168,10 @@ def remove_repeats(docs: DataFrame, size: int = 13, id_col: str = "doc_id", text
     found = groups.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(_repeated, FOUND)
     found = found.groupBy(F.col("doc_id").alias("_id")).agg(
         F.collect_set(F.when(F.col("runs").isNotNull(), F.struct("text_key", "runs"))).alias("_runs"), F.collect_list("suffixes").alias("_suffixes"))
-    joined = keyed.join(found, "_id", "left").select(F.col(text_col).alias("_text"), "_key", "_runs", "_suffixes", *docs.columns)
+    # Texts take most of the memory here, so each is handed to Python once and put back in its place there.
+    others = [c for c in columns if c != text_col]
+    joined = keyed.join(found, "_id", "left").select(F.col(text_col).alias("_text"), "_key", "_runs", "_suffixes", *others)
+    places = [4 + others.index(c) if c in others else 0 for c in columns]
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,7 +204,7 @@ def remove_repeats(docs: DataFrame, size: int = 13, id_col: str = "doc_id", text
                 edges = np.concatenate([[0], upto])[np.searchsorted(kept, words.bounds)]
                 joined_text = pa.array([content[a : max(a, b - 1)].tobytes() for a, b in zip(edges[:-1], edges[1:])], pa.binary()).cast(pa.string())
                 counts = [np.diff(words.bounds), sums_between(removed, words.bounds)]
-                rest = [c.slice(texts.first, texts.last - texts.first) for c in batch.columns[4:]]
+                rest = [batch.column(c).slice(texts.first, texts.last - texts.first) for c in places]
                 yield pa.RecordBatch.from_arrays([*rest, joined_text, *(pa.array(c.astype(np.int64)) for c in counts)], [*columns, "kept_text", "n_words", "n_removed"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)

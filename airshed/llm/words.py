@@ -15,6 +15,8 @@ import pyarrow as pa
 
 SLICE_BYTES = 1 << 20
 SLICE_DOCUMENTS = 4095
+#: Sequences that are hashed at once. Their codes take eight bytes for each byte of text, and their sums as much again.
+HASHED = 1 << 15
 #: Top bits that tell a slice's documents apart where their hashes are sorted together.
 DOCUMENT_BITS = np.uint64(12)
 SPACE = np.zeros(256, bool)
@@ -63,7 +65,7 @@ def _powers(n: int) -> list[np.ndarray]:
     """The first ``n`` powers of the base and of its inverse; the longest so far are kept."""
     if len(_known_powers[0]) < n:
         for i, base in enumerate((_BASE, _INVERSE)):
-            powers = np.full(max(n, 1 << 20), base, np.uint64)
+            powers = np.full(max(n, 1 << 18), base, np.uint64)
             powers[0] = 1
             _known_powers[i] = np.multiply.accumulate(powers, out=powers)
     return _known_powers
@@ -79,12 +81,22 @@ def mix(values: np.ndarray) -> np.ndarray:
     return x
 
 
-def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of each sequence ``codes[start:end]``; equal sequences have equal hashes wherever they stand."""
-    powers, inverses = _powers(len(codes) + 1)
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * powers[: len(codes)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * inverses[starts])
+def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray | None = None) -> np.ndarray:
+    """A hash of each sequence ``codes[start:end]``; equal sequences have equal hashes wherever they stand.
+
+    With ``table``, ``codes`` are bytes and the table has their codes. Sequences are hashed part by part, so temporaries
+    stay small if neighbours in the list also stand close together.
+    """
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), HASHED):
+        some = slice(first, first + HASHED)
+        low, high = starts[some].min(), ends[some].max()
+        part = codes[low:high] if table is None else table[codes[low:high]]
+        powers, inverses = _powers(len(part) + 1)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * powers[: len(part)], out=sums[1:])
+        hashes[some] = mix((sums[ends[some] - low] - sums[starts[some] - low]) * inverses[starts[some] - low])
+    return hashes
 
 
 class Words(NamedTuple):
@@ -111,7 +123,7 @@ def find_words(texts: Texts, between: np.ndarray = SPACE) -> Words:
 
 def word_hashes(texts: Texts, words: Words, lower: bool) -> np.ndarray:
     """One hash per word; with ``lower``, A-Z count as a-z."""
-    return range_hashes((LOWER_CODES if lower else BYTE_CODES)[texts.data], words.starts, words.ends)
+    return range_hashes(texts.data, words.starts, words.ends, LOWER_CODES if lower else BYTE_CODES)
 
 
 class Windows(NamedTuple):

@@ -4,6 +4,7 @@ import collections
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -19,6 +20,7 @@ from airshed.llm.quality import filter_quality
 from airshed.llm.records import frame, read_records, unframe, write_records
 from airshed.llm.repeats import remove_repeats
 from airshed.llm.sharding import permuted, shard_documents
+from airshed.llm.words import find_words, slices, word_hashes
 from airshed.session import fresh_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -136,6 +138,18 @@ def test_removed_passages_equal_all_windows(docs, monkeypatch, group_bytes, step
         assert (r.n_words, r.n_removed, r.kept_text) == (len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone))
 
 
+def test_word_hashes_need_little_memory():
+    line = "alpha beta gamma beta "
+    (texts,) = slices(pa.array([line * 200_000]), max_bytes=1 << 23)
+    words = find_words(texts)
+    tracemalloc.start()
+    hashes = word_hashes(texts, words, lower=False).reshape(-1, 4)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * len(texts.data)
+    assert (hashes == hashes[0]).all() and len(set(hashes[0].tolist())) == 3 and hashes[0, 1] == hashes[0, 3]
+
+
 def test_shards_are_even_and_reproducible(spark, docs):
     for n in (1, 2, 5, 97, 1000):
         assert sorted(r.p for r in spark.range(n).select(permuted(F.col("id"), n, 3).alias("p")).collect()) == list(range(n))
